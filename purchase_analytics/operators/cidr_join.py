@@ -53,6 +53,25 @@ def _expand_addresses(facts: DataFrame, prefixes: list[int]) -> DataFrame:
             .drop(BLOCK_PREFIX))
 
 
+def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
+                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join facts carrying ``_ip_number`` to parsed blocks covering that number.
+
+    Output: fact columns plus parsed block columns (block key dropped). Facts whose
+    number is null match nothing.
+    """
+    prefixes = block_prefix_lengths(parsed_blocks) or [32]
+    if has_at_most(parsed_blocks, max_broadcast_rows):
+        return _expand_addresses(facts, prefixes) \
+            .join(F.broadcast(parsed_blocks), BLOCK_KEY).drop(BLOCK_KEY)
+    # Too many blocks to broadcast: resolve each distinct address once with a
+    # shuffle join (AQE splits skewed keys), then join the facts back by number.
+    addresses = facts.select(ADDRESS_NUMBER).where(F.col(ADDRESS_NUMBER).isNotNull()).distinct()
+    address_blocks = _expand_addresses(addresses, prefixes).join(parsed_blocks, BLOCK_KEY) \
+        .drop(BLOCK_KEY)
+    return facts.join(address_blocks, ADDRESS_NUMBER)
+
+
 def cidr_join(facts: DataFrame, blocks: DataFrame, ip_col: str = "client_ip_address",
               network_col: str = "network", *, parsed: bool = False,
               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -65,23 +84,13 @@ def cidr_join(facts: DataFrame, blocks: DataFrame, ip_col: str = "client_ip_addr
     ``parsed`` says the blocks already went through :func:`parse_blocks`.
     """
     parsed_blocks = blocks if parsed else parse_blocks(blocks, network_col)
-    located = facts.withColumn(ADDRESS_NUMBER, ipv4.address_number(ip_col)) \
-        .where(F.col(ADDRESS_NUMBER).isNotNull())
-    prefixes = block_prefix_lengths(parsed_blocks)
-    fact_cols = facts.columns
+    # No filter on the address here: a null address gives a null key, which the
+    # equi-join drops, and a filter would be pushed below and parse twice.
+    located = facts.withColumn(ADDRESS_NUMBER, ipv4.address_number(ip_col))
+    joined = join_numbers_to_blocks(located, parsed_blocks, max_broadcast_rows)
     block_cols = [c for c in blocks.columns if not c.startswith("_")]
-    if not prefixes:
-        prefixes = [32]  # no valid block: any length gives an empty equi-join
-    if has_at_most(parsed_blocks, max_broadcast_rows):
-        joined = _expand_addresses(located, prefixes) \
-            .join(F.broadcast(parsed_blocks), BLOCK_KEY).drop(BLOCK_KEY)
-    else:
-        addresses = located.select(ADDRESS_NUMBER).distinct()
-        address_blocks = _expand_addresses(addresses, prefixes).join(parsed_blocks, BLOCK_KEY) \
-            .drop(BLOCK_KEY)
-        joined = located.join(address_blocks, ADDRESS_NUMBER)
     internal = [ADDRESS_NUMBER, BLOCK_PREFIX, BLOCK_FIRST, BLOCK_LAST] if keep_internal else []
-    return joined.select(*fact_cols, *block_cols, *internal)
+    return joined.select(*facts.columns, *block_cols, *internal)
 
 
 def addresses_in_network(facts: DataFrame, network: str, ip_col: str = "client_ip_address") -> DataFrame:
