@@ -53,3 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A path, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_database(spark: SparkSession, name: str) -> str:
+    """Create, if absent, a catalog database stored under the shared checkpoint folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark)}/catalog/{name}'")
+    return name
