@@ -11,12 +11,12 @@ All arithmetic is done in BIGINT so that addresses above 2^31 stay positive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Patterns use \z (absolute end): Java's $ would also accept a trailing line break.
 ADDRESS_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
-NETWORK_PATTERN = r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})/([0-9]{1,2})\z"
+NETWORK_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}/[0-9]{1,2}\z"
 
 ADDRESS_SPACE = 1 << 32
 
@@ -33,15 +33,22 @@ def shift_left(value: Column, bits: Column | int) -> Column:
     return F.call_function("shiftleft", value, bits if isinstance(bits, Column) else F.lit(bits))
 
 
+def _octets(text: Column) -> list[Column]:
+    """The four dot-separated parts of text known to be four 1-3 digit groups, as BIGINT."""
+    first_three = F.substring_index(text, ".", 3)
+    return [
+        F.substring_index(text, ".", 1).try_cast("bigint"),
+        F.substring_index(F.substring_index(text, ".", 2), ".", -1).try_cast("bigint"),
+        F.substring_index(first_three, ".", -1).try_cast("bigint"),
+        F.substring_index(text, ".", -1).try_cast("bigint"),
+    ]
+
+
 def _dotted_to_number(text: Column) -> Column:
-    """Number of dotted text already known to be four 1-3 digit groups; null if an octet > 255."""
-    parts = F.split(text, r"\.")
-    octets = [parts.getItem(i).try_cast("bigint") for i in range(4)]
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
-    number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(in_range, number)
+    """Number of text already matched as four 1-3 digit groups; null if an octet exceeds 255."""
+    o = _octets(text)
+    number = o[0] * 16777216 + o[1] * 65536 + o[2] * 256 + o[3]
+    return F.when(F.greatest(*o) <= 255, number)
 
 
 def address_number(address: Column | str) -> Column:
@@ -53,24 +60,50 @@ def address_number(address: Column | str) -> Column:
 def network_prefix(network: Column | str) -> Column:
     """Prefix length of a valid network, else null."""
     text = _col(network)
-    prefix = F.regexp_extract(text, NETWORK_PATTERN, 2).try_cast("int")
-    base = _dotted_to_number(F.regexp_extract(text, NETWORK_PATTERN, 1))
-    return F.when(text.rlike(NETWORK_PATTERN) & (prefix <= 32) & base.isNotNull(), prefix)
+    prefix = F.substring_index(text, "/", -1).try_cast("int")
+    valid = text.rlike(NETWORK_PATTERN) & (prefix <= 32) & \
+        (F.greatest(*_octets(F.substring_index(text, "/", 1))) <= 255)
+    return F.when(valid, prefix)
+
+
+def network_base(network: Column | str) -> Column:
+    """The address part of a network as written (host bits included); use where the prefix is valid."""
+    return _dotted_to_number(F.substring_index(_col(network), "/", 1))
+
+
+def mask_first(address: Column, prefix: Column) -> Column:
+    """First address of the aligned block of length ``prefix`` holding ``address``."""
+    host_bits = 32 - prefix
+    return shift_left(shift_right(address, host_bits), host_bits)
+
+
+def block_last(first: Column, prefix: Column) -> Column:
+    """Last address of the block starting at ``first`` with length ``prefix``."""
+    return first + shift_left(F.lit(1).cast("bigint"), 32 - prefix) - 1
 
 
 def network_parts(network: Column | str) -> dict[str, Column]:
     """Columns describing a network: prefix, base address, first and last covered address.
 
-    ``first``/``last`` are null for null or invalid text. ``base`` is the address as
-    written (host bits included).
+    All are null for null or invalid text. For DataFrames prefer
+    :func:`with_network_parts`, which computes each part once.
     """
-    text = _col(network)
-    prefix = network_prefix(text)
-    base = _dotted_to_number(F.regexp_extract(text, NETWORK_PATTERN, 1))
-    host_bits = 32 - prefix
-    first = shift_left(shift_right(base, host_bits), host_bits)
-    last = first + shift_left(F.lit(1).cast("bigint"), host_bits) - 1
-    return {"prefix": prefix, "base": F.when(prefix.isNotNull(), base), "first": first, "last": last}
+    prefix = network_prefix(network)
+    base = F.when(prefix.isNotNull(), network_base(network))
+    first = mask_first(base, prefix)
+    return {"prefix": prefix, "base": base, "first": first, "last": block_last(first, prefix)}
+
+
+def with_network_parts(df: DataFrame, network: str, prefix: str, first: str, last: str,
+                       base: str | None = None) -> DataFrame:
+    """Add prefix, first and last (and optionally base) columns, each computed once per row."""
+    out = df.withColumn(prefix, network_prefix(network))
+    out = out.withColumn("_base" if base is None else base,
+                         F.when(F.col(prefix).isNotNull(), network_base(network)))
+    b = F.col("_base" if base is None else base)
+    out = out.withColumn(first, mask_first(b, F.col(prefix)))
+    out = out.withColumn(last, block_last(F.col(first), F.col(prefix)))
+    return out.drop("_base") if base is None else out
 
 
 def number_to_dotted(number: Column | str) -> Column:

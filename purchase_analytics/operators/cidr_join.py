@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions import ipv4
-from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS
 
 ADDRESS_NUMBER = "_ip_number"
 BLOCK_KEY = "_block_key"
@@ -30,19 +30,24 @@ BLOCK_LAST = "_block_last"
 
 def parse_blocks(blocks: DataFrame, network_col: str = "network") -> DataFrame:
     """Valid blocks only, with prefix, first and last address and the join key added."""
-    parts = ipv4.network_parts(network_col)
-    return (blocks
-            .withColumn(BLOCK_PREFIX, parts["prefix"])
-            .withColumn(BLOCK_FIRST, parts["first"])
-            .withColumn(BLOCK_LAST, parts["last"])
-            .where(F.col(BLOCK_PREFIX).isNotNull())
-            .withColumn(BLOCK_KEY, ipv4.network_key(F.col(BLOCK_FIRST), F.col(BLOCK_PREFIX))))
+    parsed = ipv4.with_network_parts(blocks, network_col, BLOCK_PREFIX, BLOCK_FIRST, BLOCK_LAST)
+    return parsed.where(F.col(BLOCK_PREFIX).isNotNull()) \
+        .withColumn(BLOCK_KEY, ipv4.network_key(F.col(BLOCK_FIRST), F.col(BLOCK_PREFIX)))
+
+
+def block_profile(parsed_blocks: DataFrame, max_rows: int) -> tuple[list[int], bool]:
+    """Distinct prefix lengths (at most 33) and whether there are at most ``max_rows`` blocks.
+
+    One aggregate job answers both; it reads only the network column.
+    """
+    row = parsed_blocks.agg(F.array_sort(F.collect_set(BLOCK_PREFIX)).alias("lengths"),
+                            F.count(F.lit(1)).alias("rows")).first()
+    return list(row["lengths"]), row["rows"] <= max_rows
 
 
 def block_prefix_lengths(parsed_blocks: DataFrame) -> list[int]:
     """Distinct prefix lengths of parsed blocks: at most 33 small integers."""
-    rows = parsed_blocks.select(BLOCK_PREFIX).distinct().collect()
-    return sorted(r[0] for r in rows)
+    return block_profile(parsed_blocks, 0)[0]
 
 
 def _expand_addresses(facts: DataFrame, prefixes: list[int]) -> DataFrame:
@@ -60,8 +65,9 @@ def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
     Output: fact columns plus parsed block columns (block key dropped). Facts whose
     number is null match nothing.
     """
-    prefixes = block_prefix_lengths(parsed_blocks) or [32]
-    if has_at_most(parsed_blocks, max_broadcast_rows):
+    prefixes, small = block_profile(parsed_blocks, max_broadcast_rows)
+    prefixes = prefixes or [32]  # no valid block: any length gives an empty equi-join
+    if small:
         return _expand_addresses(facts, prefixes) \
             .join(F.broadcast(parsed_blocks), BLOCK_KEY).drop(BLOCK_KEY)
     # Too many blocks to broadcast: resolve each distinct address once with a

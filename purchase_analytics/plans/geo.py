@@ -33,13 +33,12 @@ def _small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFra
 
 def canonical_block_ranges(blocks: DataFrame) -> DataFrame:
     """Per block row: prefix, masked canonical network, first and last covered address."""
-    parts = ipv4.network_parts("network")
-    return blocks.select(
-        "network",
-        parts["prefix"].alias("prefix"),
-        ipv4.cidr_text(parts["first"], parts["prefix"]).alias("canonical"),
-        parts["first"].alias("first_address"),
-        parts["last"].alias("last_address"))
+    parts = ipv4.with_network_parts(blocks.select("network"), "network", "prefix", "first_address",
+                                    "last_address")
+    return parts.select(
+        "network", "prefix",
+        ipv4.cidr_text(F.col("first_address"), F.col("prefix")).alias("canonical"),
+        "first_address", "last_address")
 
 
 def _range_containment(blocks: DataFrame) -> DataFrame:
@@ -77,10 +76,8 @@ def audit_geo_blocks(blocks: DataFrame, countries: DataFrame) -> DataFrame:
         .agg(F.sum("inner_rows").alias("n"))
     intersecting = containing.unionByName(contained).groupBy("p", "f").agg(F.sum("n").alias("n"))
 
-    parts = ipv4.network_parts("network")
-    rows = blocks.select("network", "geoname_id",
-                         parts["prefix"].alias("p"), parts["first"].alias("f"),
-                         parts["base"].alias("_base"))
+    rows = ipv4.with_network_parts(blocks.select("network", "geoname_id"), "network", "p", "f", "_last",
+                                   base="_base")
     ids = _small(countries.select(F.col("geoname_id").alias("_id")).distinct())
     audited = (rows.join(intersecting, ["p", "f"], "left")
                .join(ids, F.col("geoname_id") == F.col("_id"), "left"))
