@@ -162,3 +162,35 @@ def duckdb_block_ranges(table: str = "geo_blocks", extra: str = "") -> str:
         f"SELECT *{extra}, {prefix} AS prefix, {base} AS b_base FROM {table}) s0 "
         f"WHERE prefix IS NOT NULL) s1"
     )
+
+
+def in_network(address: Column, network: Column, hosts_only: bool = False) -> Column:
+    """Whether a numeric address lies in a network given as text; null or invalid gives false.
+
+    ``hosts_only`` leaves out the first and last address of each block, so a /31
+    or /32 covers nothing.
+    """
+    prefix = network_prefix(network)
+    first = mask_first(network_base(network), prefix)
+    last = block_last(first, prefix)
+    inside = address.between(first + 1, last - 1) if hosts_only else address.between(first, last)
+    return F.coalesce(prefix.isNotNull() & inside, F.lit(False))
+
+
+def ip_in_any_subnet(address: Column | str, networks: Column | str, hosts_only: bool = False) -> Column:
+    """Whether an address text lies in any network of an array of network texts.
+
+    Null address or null array gives null; an empty array, or one with only null
+    or invalid entries, gives false; an invalid address gives false. Evaluation
+    stops at the first covering entry.
+    """
+    text, nets = _col(address), _col(networks)
+    number = address_number(text)
+    covered = F.exists(nets, lambda n: in_network(number, n, hosts_only))
+    return F.when(text.isNull() | nets.isNull(), F.lit(None).cast("boolean")) \
+        .otherwise(number.isNotNull() & covered)
+
+
+def filter_ip_in_any_subnet(df: DataFrame, address: str, networks: str, hosts_only: bool = False) -> DataFrame:
+    """Rows whose address lies in any network of their array column (each row kept once)."""
+    return df.where(ip_in_any_subnet(address, networks, hosts_only))

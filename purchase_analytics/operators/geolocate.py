@@ -27,10 +27,15 @@ def join_blocks_countries(blocks: DataFrame, countries: DataFrame,
 
 def located_blocks(blocks: DataFrame, countries: DataFrame,
                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Valid blocks with a known country: the block side of every located report."""
+    """Valid blocks with a known country: the block side of every located report.
+
+    Both inputs are dimensions; the join between them is left to Spark's own
+    statistics-based choice, and its result is profiled and size-checked as a
+    whole before it is broadcast against the facts.
+    """
     parsed = parse_blocks(blocks.select("network", "geoname_id", "is_anonymous_proxy",
                                         "is_satellite_provider"))
-    return join_blocks_countries(parsed, countries, max_broadcast_rows)
+    return parsed.join(countries.select("geoname_id", *COUNTRY_COLUMNS), "geoname_id")
 
 
 def geolocate(purchases: DataFrame, blocks: DataFrame, countries: DataFrame,
