@@ -64,6 +64,95 @@ def truncated_normal(seed: int, row_id: Column, limit: float) -> Column:
     return chosen
 
 
+# Characters of generated names: letters first (a name starts with one), then digits.
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+NAME_CHARS = LETTERS + "0123456789"
+# Name lengths of products (5-24) and categories (5-19); prices per product and
+# categories per product range from 1 to 3.
+PRODUCT_NAME_LENGTHS = (5, 24)
+CATEGORY_NAME_LENGTHS = (5, 19)
+MAX_CHOICES = 3
+# Catalog defaults: 20,000 products, 100 categories, prices scaled from 1,000,000.
+DEFAULT_PRODUCTS = 20_000
+DEFAULT_CATEGORIES = 100
+DEFAULT_MAX_PRICE = 1_000_000
+# Width of the base-62 id suffix that makes product names unique.
+NAME_ID_WIDTH = 4
+
+
+def _uniform_at(seed: int, purpose: str, row_id: Column, position: Column) -> Column:
+    bits = F.xxhash64(F.lit(seed), F.lit(purpose), row_id, position).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(_UNIT)
+
+
+def _random_text(seed: int, purpose: str, row_id: Column, length: Column) -> Column:
+    """Random text of ``length`` characters, the first a letter, the rest letters or digits."""
+    def char(i):
+        alphabet = F.when(i == 1, F.lit(LETTERS)).otherwise(F.lit(NAME_CHARS))
+        size = F.when(i == 1, F.lit(len(LETTERS))).otherwise(F.lit(len(NAME_CHARS)))
+        return F.substring(alphabet, (F.floor(_uniform_at(seed, purpose, row_id, i) * size) + 1).cast("int"),
+                           1)
+    return F.array_join(F.transform(F.sequence(F.lit(1), length), char), "")
+
+
+def _base62(value: Column, width: int) -> Column:
+    """Fixed-width base-62 text of a non-negative integer below 62**width."""
+    digits = [F.substring(F.lit(NAME_CHARS), (F.floor(value / (62 ** k)) % 62 + 1).cast("int"), 1)
+              for k in reversed(range(width))]
+    return F.concat(*digits)
+
+
+def _length(seed: int, purpose: str, row_id: Column, bounds: tuple[int, int]) -> Column:
+    low, high = bounds
+    return (F.lit(low) + pick_index(uniform(seed, purpose, row_id), F.lit(high - low + 1))).cast("int")
+
+
+def generate_catalog(spark: SparkSession, n_products: int = DEFAULT_PRODUCTS,
+                     n_categories: int = DEFAULT_CATEGORIES, max_price: int = DEFAULT_MAX_PRICE,
+                     deviations: float = DEFAULT_DEVIATIONS, seed: int = DEFAULT_SEED,
+                     wide_scale: bool = True) -> DataFrame:
+    """A reproducible catalog: (product_name, categories, prices).
+
+    Names are unique: a random head (first character a letter) plus a fixed-width
+    base-62 id, 5 to 24 characters in all. Each product gets 1-3 distinct
+    categories of ``n_categories`` (names of 5-19 characters) and 1-3 prices
+    ``floor(scale * max_price)`` from a truncated normal g: ``scale = 2(g+D)/D``
+    (mean 2) with ``wide_scale``, else ``(g+D)/(2D)`` (mean 1/2).
+    """
+    if n_products > 62 ** NAME_ID_WIDTH:
+        raise ValueError(f"at most {62 ** NAME_ID_WIDTH} products")
+    if not 1 <= n_categories:
+        raise ValueError("need at least one category")
+    rid = F.col("id")
+    head = _random_text(seed, "name", rid,
+                        _length(seed, "name-length", rid, PRODUCT_NAME_LENGTHS) - NAME_ID_WIDTH)
+    name = F.concat(head, _base62(rid, NAME_ID_WIDTH))
+
+    def category_name(cat_id: Column) -> Column:
+        return _random_text(seed, "category", cat_id, _length(seed, "category-length", cat_id,
+                                                              CATEGORY_NAME_LENGTHS))
+
+    n_cats = F.least(F.lit(n_categories), F.lit(1) + pick_index(uniform(seed, "category-count", rid),
+                                                                F.lit(MAX_CHOICES))).cast("int")
+    # Distinct categories: all ids ordered by a per-product hash, first n_cats kept.
+    ranked = F.array_sort(F.transform(
+        F.sequence(F.lit(0), F.lit(n_categories - 1)),
+        lambda c: F.struct(F.xxhash64(F.lit(seed), F.lit("category-pick"), rid, c).alias("h"),
+                           c.cast("long").alias("c"))))
+    categories = F.transform(F.slice(ranked, 1, n_cats), lambda s: category_name(s["c"]))
+
+    n_prices = (F.lit(1) + pick_index(uniform(seed, "price-count", rid), F.lit(MAX_CHOICES))).cast("int")
+
+    def price(i: Column) -> Column:
+        g = truncated_normal(seed, rid * 8 + i, deviations)
+        scale = 2.0 * (g + deviations) / deviations if wide_scale else (g + deviations) / (2.0 * deviations)
+        return F.floor(scale * max_price).cast("int")
+
+    prices = F.transform(F.sequence(F.lit(1), n_prices), price)
+    return spark.range(n_products).select(name.alias("product_name"), categories.alias("categories"),
+                                          prices.alias("prices"))
+
+
 def number_catalog(catalog: DataFrame, partitions: int = 16) -> DataFrame:
     """Catalog rows with ``_idx`` 0..N-1 in product-name order, computed without one big task."""
     ranged = catalog.repartitionByRange(partitions, "product_name") \

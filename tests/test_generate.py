@@ -65,3 +65,30 @@ def test_rendered_lines_are_accepted_and_parse_back(spark, small_dir):
                             F.date_format("purchase_time", "yyyy-MM-dd HH:mm:ss").alias("event_time"),
                             "product_category", "client_ip_address")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_generated_catalog_is_unique_bounded_and_reproducible(spark):
+    catalog = gen.generate_catalog(spark, n_products=3000, n_categories=40, seed=4)
+    rows = catalog.collect()
+    names = [r.product_name for r in rows]
+    assert len(names) == len(set(names)) == 3000
+    assert all(5 <= len(n) <= 24 and n[0].isalpha() and n.isalnum() and n.isascii() for n in names)
+    assert all(1 <= len(r.categories) <= 3 and len(set(r.categories)) == len(r.categories) for r in rows)
+    assert all(5 <= len(c) <= 19 for r in rows for c in r.categories)
+    assert len({c for r in rows for c in r.categories}) <= 40
+    prices = [p for r in rows for p in r.prices]
+    assert all(1 <= len(r.prices) <= 3 for r in rows) and all(0 <= p <= 4_000_000 for p in prices)
+    assert abs(sum(prices) / len(prices) - 2_000_000) < 0.02 * 2_000_000
+    again = gen.generate_catalog(spark, n_products=3000, n_categories=40, seed=4)
+    assert sorted(map(str, again.repartition(5).collect())) == sorted(map(str, rows))
+    narrow = gen.generate_catalog(spark, n_products=2000, n_categories=40, seed=4, wide_scale=False)
+    narrow_prices = [p for r in narrow.collect() for p in r.prices]
+    assert abs(sum(narrow_prices) / len(narrow_prices) - 500_000) < 0.02 * 500_000
+
+
+def test_purchases_from_generated_catalog(spark):
+    catalog = gen.generate_catalog(spark, n_products=500, n_categories=20, seed=8)
+    purchases = gen.generate_purchases(catalog, n=5000, seed=8)
+    checked = purchases.join(catalog, "product_name").where(
+        F.array_contains("prices", F.col("product_price")) & F.array_contains("categories", F.col("product_category")))
+    assert checked.count() == 5000
