@@ -2,12 +2,19 @@
 
 Spark has no range-join strategy, and testing every (address, block) pair is a
 Cartesian product. Aligned blocks turn containment into equality: an address lies
-in a block of length p exactly when their top p bits agree. So each address is
-expanded over the distinct prefix lengths the blocks use (at most 33) and joined
-on one BIGINT key (:func:`network_key`). Every containing block is found once, so
-nested and repeated blocks each give their own pair.
-
-Block tables are dimensions. When the parsed blocks pass a row-count check they
+in a block of length p exactly when their top p bits agree. So the join is an
+equi-join on one BIGINT key (:func:`network_key`): the top bits and the length.
+
+Probing every prefix length the blocks use (up to 33) would multiply each fact
+row by that many hash probes. Instead the blocks are stored at a few *levels*
+(controlled prefix expansion, as in IP route lookup): a block of length p lives
+at the smallest level l >= p as its 2^(l-p) aligned sub-blocks, and each address
+probes once per level. The levels come from a small dynamic program over the
+prefix-length histogram (at most 33 rows) that keeps the expanded block count
+within a budget. Each containing block is still found exactly once, so nested
+and repeated blocks each give their own pair.
+
+Block tables are dimensions. When the expanded blocks pass a row-count check they
 are broadcast and the fact side is never shuffled. Otherwise the facts are first
 reduced to distinct addresses, those are joined to the blocks with a shuffle (AQE
 splits skewed keys), and the facts are joined back on the address number.
@@ -27,6 +34,9 @@ BLOCK_PREFIX = "_block_prefix"
 BLOCK_FIRST = "_block_first"
 BLOCK_LAST = "_block_last"
 
+# Expanded block rows allowed per stored block when choosing probe levels.
+DEFAULT_MAX_EXPANSION = 2.0
+
 
 def parse_blocks(blocks: DataFrame, network_col: str = "network") -> DataFrame:
     """Valid blocks only, with prefix, first and last address and the join key added."""
@@ -35,52 +45,104 @@ def parse_blocks(blocks: DataFrame, network_col: str = "network") -> DataFrame:
         .withColumn(BLOCK_KEY, ipv4.network_key(F.col(BLOCK_FIRST), F.col(BLOCK_PREFIX)))
 
 
-def block_profile(parsed_blocks: DataFrame, max_rows: int) -> tuple[list[int], bool]:
-    """Distinct prefix lengths (at most 33) and whether there are at most ``max_rows`` blocks.
+def block_histogram(parsed_blocks: DataFrame) -> dict[int, int]:
+    """Rows per prefix length of parsed blocks: at most 33 entries, from one small aggregate job."""
+    rows = parsed_blocks.groupBy(BLOCK_PREFIX).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r[0]: r[1] for r in rows}
+
+
+def choose_levels(histogram: dict[int, int], max_expansion: float = DEFAULT_MAX_EXPANSION) -> list[int]:
+    """Fewest probe levels whose expanded block count stays within ``max_expansion`` times the blocks.
 
-    One aggregate job answers both; it reads only the network column.
+    The longest length is always a level; every other length maps to the next
+    level up. best[k][i] is the fewest expanded rows covering lengths 0..i with k
+    levels, the last at length i.
     """
-    row = parsed_blocks.agg(F.array_sort(F.collect_set(BLOCK_PREFIX)).alias("lengths"),
-                            F.count(F.lit(1)).alias("rows")).first()
-    return list(row["lengths"]), row["rows"] <= max_rows
+    lengths = sorted(histogram)
+    if not lengths:
+        return []
+    counts = [histogram[p] for p in lengths]
+    budget = max(sum(counts), max_expansion * sum(counts))
+    m = len(lengths)
+
+    def cost(j: int, i: int) -> int:
+        return sum(counts[t] << (lengths[i] - lengths[t]) for t in range(j, i + 1))
+
+    best: list[list[tuple[int, int] | None]] = [[None] * m for _ in range(m + 1)]
+    for i in range(m):
+        best[1][i] = (cost(0, i), -1)
+    for k in range(2, m + 1):
+        for i in range(m):
+            options = [(best[k - 1][j][0] + cost(j + 1, i), j) for j in range(i) if best[k - 1][j] is not None]
+            best[k][i] = min(options) if options else None
+        if best[k - 1][m - 1] is not None and best[k - 1][m - 1][0] <= budget:
+            break
+    for k in range(1, m + 1):
+        if best[k][m - 1] is not None and best[k][m - 1][0] <= budget:
+            levels, i, depth = [], m - 1, k
+            while i >= 0:
+                levels.append(lengths[i])
+                i = best[depth][i][1]
+                depth -= 1
+            return sorted(levels)
+    return lengths
+
+
+def expanded_rows(histogram: dict[int, int], levels: list[int]) -> int:
+    """Block rows after storing every block at its level."""
+    return sum(n << (min(lvl for lvl in levels if lvl >= p) - p) for p, n in histogram.items())
+
+
+def expand_to_levels(parsed_blocks: DataFrame, levels: list[int]) -> DataFrame:
+    """Each block as the aligned sub-blocks of its level, with the join key of each."""
+    level = F.lit(levels[-1])
+    for lvl in reversed(levels[:-1]):
+        level = F.when(F.col(BLOCK_PREFIX) <= lvl, F.lit(lvl)).otherwise(level)
+    with_level = parsed_blocks.withColumn("_level", level)
+    count = ipv4.shift_left(F.lit(1).cast("bigint"), F.col("_level") - F.col(BLOCK_PREFIX))
+    step = ipv4.shift_left(F.lit(1).cast("bigint"), 32 - F.col("_level"))
+    subs = with_level.withColumn("_sub", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)))
+    return subs.withColumn(BLOCK_KEY, ipv4.network_key(F.col(BLOCK_FIRST) + F.col("_sub") * step,
+                                                       F.col("_level"))).drop("_level", "_sub")
 
 
 def block_prefix_lengths(parsed_blocks: DataFrame) -> list[int]:
     """Distinct prefix lengths of parsed blocks: at most 33 small integers."""
-    return block_profile(parsed_blocks, 0)[0]
+    return sorted(block_histogram(parsed_blocks))
 
 
-def _expand_addresses(facts: DataFrame, prefixes: list[int]) -> DataFrame:
-    """One row per (fact, prefix length) with the block key of that length."""
-    expanded = facts.withColumn(BLOCK_PREFIX, F.explode(F.array(*[F.lit(p) for p in prefixes])))
+def _expand_addresses(facts: DataFrame, levels: list[int]) -> DataFrame:
+    """One row per (fact, level) with the block key of that level."""
+    expanded = facts.withColumn(BLOCK_PREFIX, F.explode(F.array(*[F.lit(p) for p in levels])))
     return (expanded
             .withColumn(BLOCK_KEY, ipv4.network_key(F.col(ADDRESS_NUMBER), F.col(BLOCK_PREFIX)))
             .drop(BLOCK_PREFIX))
 
 
 def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                           max_expansion: float = DEFAULT_MAX_EXPANSION) -> DataFrame:
     """Join facts carrying ``_ip_number`` to parsed blocks covering that number.
 
     Output: fact columns plus parsed block columns (block key dropped). Facts whose
     number is null match nothing.
     """
-    prefixes, small = block_profile(parsed_blocks, max_broadcast_rows)
-    prefixes = prefixes or [32]  # no valid block: any length gives an empty equi-join
-    if small:
-        return _expand_addresses(facts, prefixes) \
-            .join(F.broadcast(parsed_blocks), BLOCK_KEY).drop(BLOCK_KEY)
+    histogram = block_histogram(parsed_blocks)
+    levels = choose_levels(histogram, max_expansion) or [32]  # no valid block: nothing can match
+    keyed = expand_to_levels(parsed_blocks.drop(BLOCK_KEY), levels)
+    if expanded_rows(histogram, levels) <= max_broadcast_rows:
+        return _expand_addresses(facts, levels).join(F.broadcast(keyed), BLOCK_KEY).drop(BLOCK_KEY)
     # Too many blocks to broadcast: resolve each distinct address once with a
     # shuffle join (AQE splits skewed keys), then join the facts back by number.
     addresses = facts.select(ADDRESS_NUMBER).where(F.col(ADDRESS_NUMBER).isNotNull()).distinct()
-    address_blocks = _expand_addresses(addresses, prefixes).join(parsed_blocks, BLOCK_KEY) \
-        .drop(BLOCK_KEY)
+    address_blocks = _expand_addresses(addresses, levels).join(keyed, BLOCK_KEY).drop(BLOCK_KEY)
     return facts.join(address_blocks, ADDRESS_NUMBER)
 
 
 def cidr_join(facts: DataFrame, blocks: DataFrame, ip_col: str = "client_ip_address",
               network_col: str = "network", *, parsed: bool = False,
               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+              max_expansion: float = DEFAULT_MAX_EXPANSION,
               keep_internal: bool = False) -> DataFrame:
     """Inner join of every fact row with every block whose network covers its address.
 
@@ -93,7 +155,7 @@ def cidr_join(facts: DataFrame, blocks: DataFrame, ip_col: str = "client_ip_addr
     # No filter on the address here: a null address gives a null key, which the
     # equi-join drops, and a filter would be pushed below and parse twice.
     located = facts.withColumn(ADDRESS_NUMBER, ipv4.address_number(ip_col))
-    joined = join_numbers_to_blocks(located, parsed_blocks, max_broadcast_rows)
+    joined = join_numbers_to_blocks(located, parsed_blocks, max_broadcast_rows, max_expansion)
     block_cols = [c for c in blocks.columns if not c.startswith("_")]
     internal = [ADDRESS_NUMBER, BLOCK_PREFIX, BLOCK_FIRST, BLOCK_LAST] if keep_internal else []
     return joined.select(*facts.columns, *block_cols, *internal)

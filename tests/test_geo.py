@@ -116,3 +116,38 @@ def test_merge_is_idempotent(spark, odd_dir):
     again = merged.groupBy("list_id").agg(F.collect_list("network").alias("subnets"))
     twice = g.merge_subnet_lists(again)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def _brute_levels(histogram, max_expansion):
+    from itertools import combinations
+    from purchase_analytics.operators.cidr_join import expanded_rows
+    lengths = sorted(histogram)
+    budget = max(sum(histogram.values()), max_expansion * sum(histogram.values()))
+    for k in range(1, len(lengths) + 1):
+        feasible = [list(c) + [lengths[-1]] for c in combinations(lengths[:-1], k - 1)]
+        costs = [expanded_rows(histogram, lv) for lv in feasible]
+        if min(costs) <= budget:
+            return k, min(costs)
+
+
+def test_choose_levels_is_minimal_and_within_budget():
+    from purchase_analytics.operators.cidr_join import choose_levels, expanded_rows
+    rng = random.Random(3)
+    for _ in range(200):
+        lengths = rng.sample(range(33), rng.randint(1, 8))
+        histogram = {p: rng.randint(1, 1000) for p in lengths}
+        factor = rng.choice([1.0, 1.5, 2.0, 4.0])
+        levels = choose_levels(histogram, factor)
+        k, _ = _brute_levels(histogram, factor)
+        assert len(levels) == k and levels[-1] == max(lengths)
+        assert expanded_rows(histogram, levels) <= max(sum(histogram.values()), factor * sum(histogram.values()))
+
+
+@pytest.mark.parametrize("factor", [1.0, 2.0, 64.0])
+def test_cidr_join_same_pairs_for_any_expansion(spark, small_dir, factor):
+    from purchase_analytics.sources import tables
+    purchases = tables.purchase_events(spark, small_dir).select("client_ip_address")
+    blocks = tables.geo_blocks(spark, small_dir).select("network")
+    base = cidr_join(purchases, blocks, max_expansion=1.0).groupBy("client_ip_address", "network").count()
+    other = cidr_join(purchases, blocks, max_expansion=factor).groupBy("client_ip_address", "network").count()
+    assert sorted(map(tuple, base.collect())) == sorted(map(tuple, other.collect()))
