@@ -42,3 +42,13 @@ def test_compare_tables_reasons(spark):
     assert _row(compare_tables(dup, ["k", "v"], dup, ["k", "v"], multiset=True)) == (True, None, 2, 2, 2)
     assert _row(compare_tables(nul, ["k", "v"], nul, ["k", "v"], multiset=True)) == (True, None, 2, 2, 2)
     assert _row(compare_tables(empty, ["k", "v"], empty, ["k", "v"])) == (True, None, 0, 0, 0)
+
+
+def test_projection_count_and_distinct(spark):
+    from purchase_analytics.operators.compare import distinct_rows, project_columns, row_count
+    df = spark.createDataFrame([(1, ("x", 2)), (1, ("x", 2)), (2, (None, 3))], "k int, s struct<a:string,b:int>")
+    out = project_columns(df, [("s.a", "name"), ("k", "key")])
+    assert out.columns == ["name", "key"] and sorted(map(tuple, out.collect()), key=repr) == \
+        sorted([("x", 1), ("x", 1), (None, 2)], key=repr)
+    assert row_count(df).first().n == 3 and row_count(df.where("k > 5")).first().n == 0
+    assert distinct_rows(out, ["name", "key"]).count() == 2
