@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.operators.cidr_join import ADDRESS_NUMBER, cidr_join
+from purchase_analytics.operators.cidr_join import ADDRESS_NUMBER, cidr_join, parse_blocks
 from purchase_analytics.operators.geolocate import geolocate
 from purchase_analytics.operators.ranking import rank_within_group, top_k, top_k_per_group
 from purchase_analytics.plans.oracle import LOCATED_CTE, PAIRS_CTE
@@ -247,6 +247,19 @@ def proxy_and_satellite_spend(purchases: DataFrame, blocks: DataFrame) -> DataFr
                  F.coalesce(_sum_price(), F.lit(0).cast("bigint")).alias("sum_price")))
 
 
+def spend_per_registered_country(purchases: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Pairs and spend per country the covering block is *registered* to (not located in).
+
+    Set beside spend_per_country, it shows how much money the located-country rule
+    moves between countries.
+    """
+    registered = blocks.select("network", F.col("registered_country_geoname_id").alias("geoname_id"))
+    parsed = parse_blocks(registered).join(countries.select("geoname_id", "country_name"), "geoname_id")
+    pairs = cidr_join(purchases.select("product_price", "client_ip_address"), parsed, parsed=True)
+    return pairs.groupBy(F.col("country_name").alias("country")).agg(
+        _rows().alias("purchases"), _sum_price().alias("sum_price"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data set folder
 
@@ -369,6 +382,12 @@ def run_spend_per_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend_per_block(tables.purchase_events(spark, tables_dir), tables.geo_blocks(spark, tables_dir))
 
 
+def run_spend_per_registered_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spend_per_registered_country(tables.purchase_events(spark, tables_dir),
+                                        tables.geo_blocks(spark, tables_dir),
+                                        tables.geo_countries(spark, tables_dir))
+
+
 def run_proxy_and_satellite_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proxy_and_satellite_spend(tables.purchase_events(spark, tables_dir),
                                      tables.geo_blocks(spark, tables_dir))
@@ -519,3 +538,10 @@ FROM (SELECT 'anonymous_proxy' AS kind, product_price FROM pairs WHERE is_anonym
       SELECT 'satellite_provider' AS kind, product_price FROM pairs WHERE is_satellite_provider = 1) k
 GROUP BY kind
 """
+
+SPEND_PER_REGISTERED_COUNTRY_SQL = "WITH " + PAIRS_CTE.replace(
+    "b.network, b.geoname_id,", "b.network, b.registered_country_geoname_id AS geoname_id,") + """
+SELECT c.country_name AS country, count(*) AS purchases, CAST(sum(product_price) AS BIGINT) AS sum_price
+FROM pairs JOIN geo_countries c ON pairs.geoname_id = c.geoname_id
+GROUP BY c.country_name
+"""

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.ipv4 import duckdb_address_number
-from purchase_analytics.functions.lines import accepted_purchases
+from purchase_analytics.functions.lines import accepted_purchases, rejected_lines
 from purchase_analytics.operators.geolocate import geolocate
-from purchase_analytics.plans.lines import ACCEPTED_LINES_SQL
+from purchase_analytics.plans.lines import ACCEPTED_LINES_SQL, REJECT_REASON_SQL
 from purchase_analytics.plans.oracle import BLOCKS_CTE
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.sources import tables
@@ -88,6 +88,19 @@ def stream_line_occurrences(lines: DataFrame) -> DataFrame:
                                      F.max("arrived_at").alias("last_arrival"))
 
 
+def stream_rejected_reasons(lines: DataFrame) -> DataFrame:
+    """Rejected raw lines per arrival day (UTC) and first failing rule."""
+    rejected = rejected_lines(lines)
+    return rejected.groupBy(F.to_date("arrived_at").alias("arrival_date"), "reason") \
+        .agg(F.count(F.lit(1)).alias("lines"))
+
+
+def run_stream_rejected_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_purchase_stream(spark, table_stream_source(tables_dir, "purchase_lines"))
+    return _run(spark, "stream-rejected-reasons", stream_rejected_reasons(lines), ["arrival_date", "reason"],
+                ["lines"])
+
+
 def run_stream_spend_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = stream_spend_per_country(_accepted_stream(spark, tables_dir),
                                    tables.geo_blocks(spark, tables_dir), tables.geo_countries(spark, tables_dir))
@@ -139,3 +152,8 @@ STREAM_DUPLICATE_LINES_SQL = """
 SELECT line, count(*) AS occurrences, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
 FROM purchase_lines GROUP BY line HAVING count(*) >= 2
 """
+
+STREAM_REJECTED_REASONS_SQL = (
+    "SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, reason, count(*) AS lines FROM ("
+    "SELECT arrived_at, " + REJECT_REASON_SQL + " AS reason FROM purchase_lines) r "
+    "WHERE reason IS NOT NULL GROUP BY 1, 2")
