@@ -217,10 +217,16 @@ def distinct_buyers_per_country(located: DataFrame) -> DataFrame:
         .agg(F.countDistinct(ADDRESS_NUMBER).alias("buyers"))
 
 
-def approx_distinct_buyers_per_country(located: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyer addresses per country."""
+def approx_distinct_buyers_per_country(located: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct buyer addresses per country.
+
+    Sketches of 2^lg_config_k registers (about 0.8% relative error at 14) are
+    built per task and merged, so memory per country is fixed; small counts stay
+    in the sketch's exact list and set modes.
+    """
+    sketch = F.hll_sketch_agg(F.col(ADDRESS_NUMBER), lg_config_k)
     return located.groupBy(F.col("country_name").alias("country")) \
-        .agg(F.approx_count_distinct(ADDRESS_NUMBER, rsd).cast("double").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("buyers_estimate"))
 
 
 def spend_per_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
