@@ -42,6 +42,23 @@ def default_target(spark: SparkSession) -> JdbcTarget:
                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
+# How common databases word a missing table in their errors.
+MISSING_TABLE_MESSAGES = ("does not exist", "doesn't exist", "not found", "no such table", "unknown table",
+                          "invalid object name", "undefined table")
+
+
+def jdbc_table_exists(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
+    """Whether ``table`` exists: resolving its schema fails for a missing table."""
+    try:
+        spark.read.jdbc(target.url, target.table(table), properties=target.properties).schema
+    except Exception as error:  # the JDBC error for a missing table surfaces as a generic Java error
+        text = str(error).lower()
+        if any(sign in text for sign in MISSING_TABLE_MESSAGES):
+            return False
+        raise
+    return True
+
+
 def write_jdbc_create(df: DataFrame, target: JdbcTarget, table: str) -> None:
     """Create ``table`` from the result schema and fill it; fails, writing nothing, if it exists."""
     df.write.jdbc(target.url, target.table(table), mode="errorifexists", properties=target.properties)

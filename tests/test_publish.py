@@ -59,6 +59,7 @@ def test_folder_quotes_names_with_commas(spark):
 
 
 def test_create_tables_fails_when_table_exists(spark, small_dir):
+    from purchase_analytics.sources.jdbc import jdbc_table_exists
     target = default_target(spark)
     report_set = pub.compute_reports(*_inputs(spark, small_dir))
     pub.publish_reports_create_tables(spark, report_set, target)
@@ -66,6 +67,23 @@ def test_create_tables_fails_when_table_exists(spark, small_dir):
     with pytest.raises(Exception):
         pub.publish_reports_create_tables(spark, report_set, target)
     assert _bag(read_jdbc(spark, target, "top10_countries")) == before
+    # Only one table in the way: nothing at all is written.
+    other = default_target(spark)
+    spark.createDataFrame([("x", 1)], "country string, sum_price bigint").write.jdbc(
+        other.url, other.table("top10_countries"), mode="errorifexists", properties=other.properties)
+    with pytest.raises(RuntimeError):
+        pub.publish_reports_create_tables(spark, report_set, other)
+    assert not jdbc_table_exists(spark, other, "top10_categories")
+    report_set.release()
+
+
+def test_append_never_creates_tables(spark, small_dir):
+    from purchase_analytics.sources.jdbc import jdbc_table_exists
+    target = default_target(spark)
+    report_set = pub.compute_reports(*_inputs(spark, small_dir))
+    with pytest.raises(RuntimeError):
+        pub.publish_reports_append_tables(spark, report_set, target)
+    assert not any(jdbc_table_exists(spark, target, n) for n in pub.REPORT_NAMES)
     report_set.release()
 
 
