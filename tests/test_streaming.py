@@ -21,7 +21,11 @@ SECOND = [
     (datetime(2020, 1, 20, 8, 0, 1), "p5,7,2019-01-20 01:00:00,c2,5.6.7.8"),
     (datetime(2020, 1, 20, 8, 0, 2), "p6,7,2020-02-30 01:00:00,c2,5.6.7.8"),
     (datetime(2020, 1, 20, 8, 0, 3), ""),
+    (datetime(2020, 1, 20, 8, 0, 4), 'p7,7,2020-01-20 08:00:00,say "hi", 5.6.7.8 \r'),
 ]
+# CSV readers turn a carriage return inside a quoted value into a line feed, so
+# the CSV store is checked with a quoted value but no carriage return.
+CSV_LINES = FIRST + SECOND[:-1] + [(datetime(2020, 1, 20, 8, 0, 5), 'p8,7,2020-01-20 08:00:00,say "hi", 5.6.7.8 ')]
 
 
 def _drop(spark, landing, rows):
@@ -43,7 +47,7 @@ def test_ingest_restart_keeps_every_line_once(spark):
     whole = spark.createDataFrame(FIRST + SECOND, LINES_SCHEMA)
     assert _bag(read_ingested_purchases(spark, run.store)) == _bag(accepted_purchases(whole))
     stored_days = {r[0] for r in read_ingested_purchases(spark, run.store).select("purchase_date").collect()}
-    assert {d.isoformat() for d in stored_days} == {"2020-01-10", "2019-01-20"}
+    assert {d.isoformat() for d in stored_days} == {"2020-01-10", "2019-01-20", "2020-01-20"}
     rejects = Counter(r.reason for r in read_rejected_lines(spark, run.rejects).collect())
     assert rejects == Counter({"name": 1, "price": 1, "timestamp": 1, "field_count": 1})
 
@@ -64,3 +68,15 @@ def test_live_aggregate_restart_matches_batch(spark):
     whole = accepted_purchases(spark.createDataFrame(FIRST + SECOND, LINES_SCHEMA))
     want = whole.groupBy("purchase_date", "product_category").agg(F.count(F.lit(1)).alias("purchases"))
     assert _bag(got) == _bag(want)
+
+
+def test_csv_store_reads_back_as_partitioned_purchase_files(spark):
+    from purchase_analytics.sources.files import read_purchase_files
+    work = new_work_dir(spark, "ingest-csv")
+    landing = f"{work}/landing"
+    _drop(spark, landing, CSV_LINES)
+    run = ingest_lines_to_store(spark, landing, f"{work}/data", f"{work}/checkpoints", file_format="csv")
+    whole = accepted_purchases(spark.createDataFrame(CSV_LINES, LINES_SCHEMA))
+    assert _bag(read_ingested_purchases(spark, run.store, file_format="csv")) == _bag(whole)
+    plain = read_purchase_files(spark, run.store, layout="partitioned").where("product_name <> 'p8'")
+    assert _bag(plain.select(*whole.columns)) == _bag(whole.where("product_name <> 'p8'"))
