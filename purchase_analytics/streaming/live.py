@@ -63,6 +63,11 @@ def _accepted_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_purchases(lines, keep=("arrived_at",))
 
 
+def utc_day(timestamp_col: str):
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(F.col(timestamp_col), F.current_timezone()))
+
+
 def stream_spend_per_country(accepted: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
     """Pairs and spend per country of accepted purchases; blocks and countries are static."""
     located = geolocate(accepted.select("product_price", "client_ip_address"), blocks, countries)
@@ -77,7 +82,7 @@ def stream_category_counts(accepted: DataFrame) -> DataFrame:
 
 def stream_late_arrivals(accepted: DataFrame) -> DataFrame:
     """Accepted lines per whole-day lateness: arrival day (UTC) minus event day."""
-    late = F.datediff(F.to_date("arrived_at"), F.col("purchase_date")).alias("late_days")
+    late = F.datediff(utc_day("arrived_at"), F.col("purchase_date")).alias("late_days")
     return accepted.groupBy(late).agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -91,7 +96,7 @@ def stream_line_occurrences(lines: DataFrame) -> DataFrame:
 def stream_rejected_reasons(lines: DataFrame) -> DataFrame:
     """Rejected raw lines per arrival day (UTC) and first failing rule."""
     rejected = rejected_lines(lines)
-    return rejected.groupBy(F.to_date("arrived_at").alias("arrival_date"), "reason") \
+    return rejected.groupBy(utc_day("arrived_at").alias("arrival_date"), "reason") \
         .agg(F.count(F.lit(1)).alias("lines"))
 
 
