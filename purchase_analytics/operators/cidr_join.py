@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions import ipv4
-from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS
+from purchase_analytics.operators.broadcast import broadcast_row_limit
 
 ADDRESS_NUMBER = "_ip_number"
 BLOCK_KEY = "_block_key"
@@ -120,7 +120,7 @@ def _expand_addresses(facts: DataFrame, levels: list[int]) -> DataFrame:
 
 
 def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                           max_broadcast_rows: int | None = None,
                            max_expansion: float = DEFAULT_MAX_EXPANSION) -> DataFrame:
     """Join facts carrying ``_ip_number`` to parsed blocks covering that number.
 
@@ -130,7 +130,7 @@ def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
     histogram = block_histogram(parsed_blocks)
     levels = choose_levels(histogram, max_expansion) or [32]  # no valid block: nothing can match
     keyed = expand_to_levels(parsed_blocks.drop(BLOCK_KEY), levels)
-    if expanded_rows(histogram, levels) <= max_broadcast_rows:
+    if expanded_rows(histogram, levels) <= broadcast_row_limit(facts.sparkSession, max_broadcast_rows):
         return _expand_addresses(facts, levels).join(F.broadcast(keyed), BLOCK_KEY).drop(BLOCK_KEY)
     # Too many blocks to broadcast: resolve each distinct address once with a
     # shuffle join (AQE splits skewed keys), then join the facts back by number.
@@ -141,7 +141,7 @@ def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
 
 def cidr_join(facts: DataFrame, blocks: DataFrame, ip_col: str = "client_ip_address",
               network_col: str = "network", *, parsed: bool = False,
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+              max_broadcast_rows: int | None = None,
               max_expansion: float = DEFAULT_MAX_EXPANSION,
               keep_internal: bool = False) -> DataFrame:
     """Inner join of every fact row with every block whose network covers its address.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from purchase_analytics.operators.broadcast import has_at_most
 from purchase_analytics.operators.cidr_join import cidr_join, parse_blocks
 
 COUNTRY_COLUMNS = ["country_iso_code", "country_name", "continent_code", "continent_name",
@@ -13,7 +13,7 @@ COUNTRY_COLUMNS = ["country_iso_code", "country_name", "continent_code", "contin
 
 
 def join_blocks_countries(blocks: DataFrame, countries: DataFrame,
-                          max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                          max_broadcast_rows: int | None = None) -> DataFrame:
     """Inner equi-join on geoname_id: blocks with a null or unknown id drop out.
 
     There is no fallback to the registered country. The country side is broadcast
@@ -26,7 +26,7 @@ def join_blocks_countries(blocks: DataFrame, countries: DataFrame,
 
 
 def located_blocks(blocks: DataFrame, countries: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int | None = None) -> DataFrame:
     """Valid blocks with a known country: the block side of every located report.
 
     Both inputs are dimensions; the join between them is left to Spark's own
@@ -39,7 +39,7 @@ def located_blocks(blocks: DataFrame, countries: DataFrame,
 
 
 def geolocate(purchases: DataFrame, blocks: DataFrame, countries: DataFrame,
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+              max_broadcast_rows: int | None = None,
               keep_internal: bool = False) -> DataFrame:
     """Each purchase row with each covering block that has a known country.
 

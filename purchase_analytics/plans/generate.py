@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from purchase_analytics.operators.broadcast import has_at_most
 from purchase_analytics.sources import tables
 
 # The generator's defaults: 10,000 purchases between 2015-01-01 and 2019-01-01,
@@ -170,7 +170,7 @@ def number_catalog(catalog: DataFrame, partitions: int = 16) -> DataFrame:
 def generate_purchases(catalog: DataFrame, n: int = DEFAULT_PURCHASES, start: str = DEFAULT_FROM,
                        end: str = DEFAULT_TO, deviations: float = DEFAULT_DEVIATIONS,
                        seed: int = DEFAULT_SEED, partitions: int | None = None,
-                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_rows: int | None = None) -> DataFrame:
     """``n`` purchases drawn from ``catalog`` (product_name, categories, prices)."""
     spark = catalog.sparkSession
     numbered = number_catalog(catalog.select("product_name", "categories", "prices"))

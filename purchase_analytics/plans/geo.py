@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions import ipv4
-from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from purchase_analytics.operators.broadcast import has_at_most
 from purchase_analytics.operators.cidr_join import (
     ADDRESS_NUMBER, BLOCK_FIRST, BLOCK_LAST, BLOCK_PREFIX, addresses_in_network, cidr_join,
     join_numbers_to_blocks, parse_blocks)
@@ -22,7 +22,7 @@ from purchase_analytics.plans.oracle import BLOCKS_CTE, LOCATED_CTE, PAIRS_CTE,
 from purchase_analytics.sources import tables
 
 
-def _small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def _small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast hint for a side that passed the size check."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.ipv4 import address_number
-from purchase_analytics.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
+from purchase_analytics.operators.broadcast import has_at_most
 from purchase_analytics.operators.compare import compare_tables
 from purchase_analytics.plans.oracle import PURCHASES_CTE
 from purchase_analytics.sources import tables
@@ -16,7 +16,7 @@ PURCHASE_EVENT_COLUMNS = ["product_name", "product_price", "purchase_time", "pro
 
 
 def purchases_not_in_catalog(purchases: DataFrame, catalog: DataFrame,
-                             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                             max_broadcast_rows: int | None = None) -> DataFrame:
     """Purchase rows by first mismatch with their catalog row: unknown_product, category, price.
 
     Purchases are counted per (name, category, price) before the join, so a hot
