@@ -7,7 +7,7 @@ job states how it treats them. Address and network validity follow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions import ipv4
@@ -210,34 +210,71 @@ def multiply_located_purchases(purchases: DataFrame, blocks: DataFrame) -> DataF
             .where(F.col("blocks") >= 2))
 
 
-def unlocated_purchases(purchases: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
-    """Purchases and spend that cannot be placed in a country: bad_address, no_block, no_country.
-
-    Purchases are pre-aggregated per address text, and each valid address is
-    classified once by its covering blocks.
-    """
-    per_address = purchases.groupBy("client_ip_address").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum(F.col("product_price").cast("bigint")).alias("spend")) \
-        .withColumn(ADDRESS_NUMBER, ipv4.address_number("client_ip_address"))
+def _unlocated_reasons(per_address: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add ``reason`` (bad_address, no_block, no_country, or null when located) to rows keyed by
+    client_ip_address. Each address text is classified once by its covering blocks."""
+    numbered = per_address.withColumn(ADDRESS_NUMBER, ipv4.address_number("client_ip_address"))
     ids = _small(countries.select(F.col("geoname_id").alias("_id")))
     flagged_blocks = (parse_blocks(blocks.select("network", "geoname_id"))
                       .join(ids, F.col("geoname_id") == F.col("_id"), "left")
                       .withColumn("known", F.col("_id").isNotNull())
                       .drop("_id", "geoname_id"))
-    covering = join_numbers_to_blocks(per_address.select("client_ip_address", ADDRESS_NUMBER),
-                                      flagged_blocks) \
+    addresses = numbered.select("client_ip_address", ADDRESS_NUMBER).distinct()
+    covering = join_numbers_to_blocks(addresses, flagged_blocks) \
         .groupBy("client_ip_address").agg(F.max("known").alias("known"))
-    classified = per_address.join(covering, "client_ip_address", "left").select(
+    return numbered.join(covering, "client_ip_address", "left").withColumn(
+        "reason",
         F.when(F.col(ADDRESS_NUMBER).isNull(), "bad_address")
         .when(F.col("known").isNull(), "no_block")
-        .when(~F.col("known"), "no_country").alias("reason"),
-        "purchases", "spend")
+        .when(~F.col("known"), "no_country")).drop(ADDRESS_NUMBER, "known")
+
+
+def unlocated_purchases(purchases: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Purchases and spend that cannot be placed in a country: bad_address, no_block, no_country.
+
+    Purchases are pre-aggregated per address text, so a hot address is one row
+    before any join.
+    """
+    per_address = purchases.groupBy("client_ip_address").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(F.col("product_price").cast("bigint")).alias("spend"))
+    classified = _unlocated_reasons(per_address, blocks, countries)
     return (classified.where(F.col("reason").isNotNull()).groupBy("reason")
             .agg(F.sum("purchases").alias("purchases"),
                  F.coalesce(F.sum("spend"), F.lit(0).cast("bigint")).alias("spend")))
 
 
+def daily_unlocated_share(purchases: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per stored day: purchases, those that cannot be placed in a country, and their share.
+
+    A rising share points at days when the block file lagged behind the address
+    ranges buyers came from. Purchases are pre-aggregated per (day, address).
+    """
+    per_day_address = purchases.groupBy("purchase_date", "client_ip_address").agg(
+        F.count(F.lit(1)).alias("n"))
+    classified = _unlocated_reasons(per_day_address, blocks, countries)
+    daily = classified.groupBy("purchase_date").agg(
+        F.sum("n").alias("purchases"),
+        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("n"))), F.lit(0).cast("bigint"))
+        .alias("unlocated"))
+    return daily.withColumn("unlocated_share", F.col("unlocated").cast("double") / F.col("purchases"))
+
+
+def spend_share_by_block_size(purchases: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Located pairs and spend per prefix length of the covering block, with the share of spend.
+
+    Shows how much of the located money sits in wide blocks, where one row of the
+    block file decides the country of many addresses.
+    """
+    located = geolocate(purchases.select("product_price", "client_ip_address"), blocks, countries,
+                        keep_internal=True)
+    sizes = located.groupBy(F.col(BLOCK_PREFIX).alias("prefix")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("product_price").cast("bigint")).alias("sum_price"))
+    # At most 33 rows: the share's window over all of them is tiny.
+    total = F.sum("sum_price").over(Window.partitionBy())
+    return sizes.withColumn("spend_share", F.col("sum_price").cast("double") / total)
+
+
 def purchases_in_subnet_lists(purchases: DataFrame, lists: DataFrame) -> DataFrame:
     """Per subnet list: purchases from an address in any of its networks, their spend, and the
     same count when entries exclude their first and last address.
@@ -348,6 +385,14 @@ def run_unlocated_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unlocated_purchases(tables.purchase_events(spark, tables_dir), *_bc(spark, tables_dir))
 
 
+def run_daily_unlocated_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_unlocated_share(tables.purchase_events(spark, tables_dir), *_bc(spark, tables_dir))
+
+
+def run_spend_share_by_block_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spend_share_by_block_size(tables.purchase_events(spark, tables_dir), *_bc(spark, tables_dir))
+
+
 def run_purchases_in_subnet_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases_in_subnet_lists(tables.purchase_events(spark, tables_dir),
                                      tables.subnet_lists(spark, tables_dir))
@@ -514,3 +559,20 @@ FILTER_PURCHASES_IN_SUBNET_SQL = "WITH " + PURCHASES_CTE + """
 SELECT product_name, product_price, purchase_time, product_category, client_ip_address, purchase_date
 FROM p WHERE ip_num BETWEEN 1073741824 AND 1610612735
 """
+
+DAILY_UNLOCATED_SHARE_SQL = "WITH " + PURCHASES_CTE + ", " + BLOCKS_CTE + """,
+cls AS (SELECT p.purchase_date,
+          (p.ip_num IS NULL
+           OR NOT EXISTS (SELECT 1 FROM b JOIN geo_countries c ON b.geoname_id = c.geoname_id
+                          WHERE p.ip_num BETWEEN b.lo AND b.hi)) AS unlocated
+        FROM p)
+SELECT purchase_date, count(*) AS purchases, count(*) FILTER (WHERE unlocated) AS unlocated,
+       CAST(count(*) FILTER (WHERE unlocated) AS DOUBLE) / count(*) AS unlocated_share
+FROM cls GROUP BY purchase_date
+"""
+
+SPEND_SHARE_BY_BLOCK_SIZE_SQL = "WITH " + LOCATED_CTE + """,
+sizes AS (SELECT prefix, count(*) AS purchases, CAST(sum(product_price) AS BIGINT) AS sum_price
+          FROM located GROUP BY prefix)
+SELECT prefix, purchases, sum_price, CAST(sum_price AS DOUBLE) / sum(sum_price) OVER () AS spend_share FROM sizes
+"""

@@ -28,6 +28,8 @@ CASES = [
     (g.run_unlocated_purchases, g.UNLOCATED_PURCHASES_SQL),
     (g.run_purchases_in_subnet_lists, g.PURCHASES_IN_SUBNET_LISTS_SQL),
     (g.run_filter_purchases_in_subnet, g.FILTER_PURCHASES_IN_SUBNET_SQL),
+    (g.run_daily_unlocated_share, g.DAILY_UNLOCATED_SHARE_SQL),
+    (g.run_spend_share_by_block_size, g.SPEND_SHARE_BY_BLOCK_SIZE_SQL),
 ]
 
 
