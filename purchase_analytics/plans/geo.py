@@ -403,7 +403,7 @@ def run_filter_purchases_in_subnet(spark: SparkSession, tables_dir: str) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB): the same results, stated independently
 
 CANONICAL_BLOCK_RANGES_SQL = "WITH " + BLOCKS_CTE + """
 SELECT g.network, b.prefix,

@@ -21,7 +21,7 @@ def run_parse_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB): the same results, stated independently
 
 _F = "list_extract(string_split(line, ','), {i})"
 _PRICE = ("(CASE WHEN regexp_full_match({f}, '[0-9]+') AND length(ltrim({f}, '0')) <= 10 "

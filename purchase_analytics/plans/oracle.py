@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the reports.
+"""DuckDB SQL fragments shared by the check SQL of the reports.
 
-The reference SQL states each report independently of the Spark code: plain
+The check SQL states each report independently of the Spark code: plain
 BETWEEN range joins instead of the prefix equi-join, DuckDB string functions
 instead of Spark expressions. Tests run it over the same parquet tables.
 """

@@ -100,7 +100,7 @@ def run_compare_tables_self(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB): the same results, stated independently
 
 PURCHASES_NOT_IN_CATALOG_SQL = """
 SELECT reason, count(*) AS purchases FROM (

@@ -64,7 +64,7 @@ def run_refresh_daily_country_spend(spark: SparkSession, tables_dir: str) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB): the same results, stated independently
 
 REFRESH_DAILY_COUNTRY_SPEND_SQL = "WITH " + LOCATED_CTE + """
 SELECT purchase_date, country_name AS country, count(*) AS purchases,

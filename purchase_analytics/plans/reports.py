@@ -400,7 +400,7 @@ def run_proxy_and_satellite_spend(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB): the same results, stated independently
 
 PURCHASES_PER_CATEGORY_SQL = """
 SELECT product_category, count(*) AS purchases FROM purchase_events GROUP BY product_category

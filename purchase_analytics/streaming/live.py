@@ -130,7 +130,7 @@ def run_stream_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the final results, stated over the whole line table.
+# Check SQL (DuckDB): the final results, stated independently over the whole line table.
 
 _ACCEPTED = "accepted AS (" + ACCEPTED_LINES_SQL + ")"
 
