@@ -16,8 +16,9 @@ and repeated blocks each give their own pair.
 
 Block tables are dimensions. When the expanded blocks pass a row-count check they
 are broadcast and the fact side is never shuffled. Otherwise the facts are first
-reduced to distinct addresses, those are joined to the blocks with a shuffle (AQE
-splits skewed keys), and the facts are joined back on the address number.
+reduced to distinct addresses, those are joined to the blocks with a shuffle, and
+the facts are joined back on the address number, with the hottest addresses
+salted over several join keys so none lands whole in one task.
 """
 
 from __future__ import annotations
@@ -119,6 +120,13 @@ def _expand_addresses(facts: DataFrame, levels: list[int]) -> DataFrame:
             .drop(BLOCK_PREFIX))
 
 
+# Shuffle fallback: the hottest addresses (at most HOT_ADDRESSES of them, each with
+# at least HOT_ADDRESS_ROWS rows) are spread over one join key per ROWS_PER_SPLIT rows.
+HOT_ADDRESSES = 1000
+HOT_ADDRESS_ROWS = 100_000
+ROWS_PER_SPLIT = 100_000
+
+
 def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
                            max_broadcast_rows: int | None = None,
                            max_expansion: float = DEFAULT_MAX_EXPANSION) -> DataFrame:
@@ -132,11 +140,33 @@ def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
     keyed = expand_to_levels(parsed_blocks.drop(BLOCK_KEY), levels)
     if expanded_rows(histogram, levels) <= broadcast_row_limit(facts.sparkSession, max_broadcast_rows):
         return _expand_addresses(facts, levels).join(F.broadcast(keyed), BLOCK_KEY).drop(BLOCK_KEY)
-    # Too many blocks to broadcast: resolve each distinct address once with a
-    # shuffle join (AQE splits skewed keys), then join the facts back by number.
-    addresses = facts.select(ADDRESS_NUMBER).where(F.col(ADDRESS_NUMBER).isNotNull()).distinct()
-    address_blocks = _expand_addresses(addresses, levels).join(keyed, BLOCK_KEY).drop(BLOCK_KEY)
-    return facts.join(address_blocks, ADDRESS_NUMBER)
+    return _shuffle_join_numbers(facts, keyed, levels)
+
+
+def _shuffle_join_numbers(facts: DataFrame, keyed: DataFrame, levels: list[int]) -> DataFrame:
+    """Blocks too many to broadcast: resolve each distinct address once, then join facts back.
+
+    Rows per address are counted with a map-side combine, and each distinct address
+    is matched to its blocks by a shuffle join on the block key. Joining the facts
+    back by address would put every row of a hot address in one task, so the
+    hottest addresses (a bounded list, broadcast) get several salt values: a fact
+    row takes one by a hash of its content (deterministic, so a recomputed task
+    sends it to the same place) and the address's block pairs are repeated for each.
+    """
+    counts = facts.where(F.col(ADDRESS_NUMBER).isNotNull()).groupBy(ADDRESS_NUMBER) \
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    address_blocks = _expand_addresses(counts.select(ADDRESS_NUMBER), levels).join(keyed, BLOCK_KEY) \
+        .drop(BLOCK_KEY)
+    hot = (counts.orderBy(F.col("_rows").desc()).limit(HOT_ADDRESSES)
+           .where(F.col("_rows") >= HOT_ADDRESS_ROWS)
+           .select(ADDRESS_NUMBER, F.ceil(F.col("_rows") / ROWS_PER_SPLIT).cast("int").alias("_splits")))
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    salted_facts = facts.join(F.broadcast(hot), ADDRESS_NUMBER, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), splits.cast("long")).cast("int")) \
+        .drop("_splits")
+    salted_pairs = address_blocks.join(F.broadcast(hot), ADDRESS_NUMBER, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
+    return salted_facts.join(salted_pairs, [ADDRESS_NUMBER, "_salt"]).drop("_salt")
 
 
 def cidr_join(facts: DataFrame, blocks: DataFrame, ip_col: str = "client_ip_address",

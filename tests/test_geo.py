@@ -153,3 +153,18 @@ def test_cidr_join_same_pairs_for_any_expansion(spark, small_dir, factor):
     base = cidr_join(purchases, blocks, max_expansion=1.0).groupBy("client_ip_address", "network").count()
     other = cidr_join(purchases, blocks, max_expansion=factor).groupBy("client_ip_address", "network").count()
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, other.collect()))
+
+
+def test_shuffle_fallback_spreads_hot_addresses(spark, monkeypatch):
+    from purchase_analytics.operators import cidr_join as cj
+    monkeypatch.setattr(cj, "HOT_ADDRESS_ROWS", 5)
+    monkeypatch.setattr(cj, "ROWS_PER_SPLIT", 4)
+    # Made-up facts: one hot address (with exact repeats), a few cold ones, odd rows.
+    rows = [("10.0.0.7", i % 3) for i in range(40)] + [("10.0.1.1", 1), ("10.9.9.9", 2), (None, 3), ("bad", 4)]
+    facts = spark.createDataFrame(rows, "client_ip_address string, v int")
+    blocks = spark.createDataFrame([("10.0.0.0/24",), ("10.0.0.0/16",), ("10.0.0.0/16",), ("10.9.0.0/16",)],
+                                   "network string")
+    fallback = cidr_join(facts, blocks, max_broadcast_rows=0).groupBy("client_ip_address", "v", "network").count()
+    broadcast = cidr_join(facts, blocks).groupBy("client_ip_address", "v", "network").count()
+    assert sorted(map(tuple, fallback.collect())) == sorted(map(tuple, broadcast.collect()))
+    assert cidr_join(facts, blocks, max_broadcast_rows=0).count() == 40 * 3 + 2 + 1
