@@ -7,7 +7,9 @@ task, so ranges are first cut at /16 boundaries and merged per (group, /16
 bucket). Distinct aligned blocks inside one /16 number at most 2^17, which bounds
 every window partition. Only islands touching a bucket edge can continue into
 the next bucket; at most two per bucket, so the stitching window over them is
-bounded by 2^17 rows per group as well.
+bounded by 2^17 rows per group as well. The cut costs one piece per /16 a range
+spans: 2^(16-p) pieces for a /p wider than /16 (256 for a /8, 65,536 for a /0),
+and pieces are deduplicated per group before any window.
 
 An island [lo, hi] becomes CIDR blocks by taking, for each block size 2^k, the
 first and last aligned block of that size inside the island and keeping those
