@@ -125,3 +125,16 @@ def test_compute_reports_match_single_reports(spark, odd_dir):
     assert _bag(report_set.reports["top10_categories"]) == _bag(reports.top_categories(p))
     assert _bag(report_set.reports["top10_products_within_categories"]) == _bag(reports.top_products_per_category(p))
     report_set.release()
+
+
+def test_publish_reports_dispatches_by_sink(spark, small_dir):
+    report_set = pub.compute_reports(*_inputs(spark, small_dir))
+    folder_rows = {r.report: r.rows for r in pub.publish_reports(spark, report_set, new_work_dir(spark, "pub")).collect()}
+    target = default_target(spark)
+    table_rows = {r.report: r.rows for r in pub.publish_reports(spark, report_set, target).collect()}
+    appended = {r.report: r.rows for r in pub.publish_reports(spark, report_set, target, mode="append").collect()}
+    assert folder_rows == table_rows == appended
+    assert read_jdbc(spark, target, "top10_categories").count() == 2 * table_rows["top10_categories"]
+    with pytest.raises(ValueError):
+        pub.publish_reports(spark, report_set, target, mode="upsert")
+    report_set.release()
