@@ -138,3 +138,17 @@ def test_publish_reports_dispatches_by_sink(spark, small_dir):
     with pytest.raises(ValueError):
         pub.publish_reports(spark, report_set, target, mode="upsert")
     report_set.release()
+
+
+def test_jdbc_round_trip_keeps_odd_text_and_reads_in_ranges(spark):
+    from purchase_analytics.sources.jdbc import write_jdbc_create
+    target = default_target(spark)
+    # Made-up country names: commas, quotes, an apostrophe, accents, empty text.
+    rows = [("Bonaire, Sint Eustatius and Saba", 10), ('The "Quoted" Isles', 20), ("Côte d'Ivoire", 30),
+            ("", 40), ("Åland", 50)]
+    df = spark.createDataFrame(rows, "country string, sum_price bigint")
+    write_jdbc_create(df, target, "odd_names")
+    back = read_jdbc(spark, target, "odd_names", ["country", "sum_price"])
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    ranged = read_jdbc(spark, target, "odd_names", partition_column="sum_price", lower=10, upper=50, partitions=3)
+    assert ranged.rdd.getNumPartitions() == 3 and sorted(map(tuple, ranged.collect())) == sorted(rows)
