@@ -26,8 +26,12 @@ from purchase_analytics.streaming.ingest import read_purchase_stream, table_stre
 
 
 def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint: str,
-                      available_now: bool = True):
-    """Start an update-mode query appending each batch's changed rows under batch_id=<n>."""
+                      available_now: bool = True, processing_time: str | None = None):
+    """Start an update-mode query appending each batch's changed rows under batch_id=<n>.
+
+    With ``available_now`` it processes what has arrived and stops; otherwise it
+    keeps running, triggered every ``processing_time`` (e.g. '1 minute') if given.
+    """
     spark = aggregated.sparkSession
     empty = spark.createDataFrame([], aggregated.schema)
     empty.write.mode("append").parquet(f"{out_dir}/batch_id=-1")
@@ -39,6 +43,8 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
