@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from purchase_analytics.functions.lines import accepted_purchases
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.streaming import live
-from purchase_analytics.streaming.ingest import (LINES_SCHEMA, ingest_lines_to_store, read_ingested_purchases,
-                                                 read_purchase_stream, read_rejected_lines)
+from purchase_analytics.streaming.ingest import (LINES_SCHEMA, ingest_lines_to_store, ingest_purchases,
+                                                 read_ingested_purchases, read_purchase_stream,
+                                                 read_rejected_lines)
 
 # Made-up raw lines: a repeat, a late line for a day already stored, and rejects.
 FIRST = [
@@ -80,3 +81,29 @@ def test_csv_store_reads_back_as_partitioned_purchase_files(spark):
     assert _bag(read_ingested_purchases(spark, run.store, file_format="csv")) == _bag(whole)
     plain = read_purchase_files(spark, run.store, layout="partitioned").where("product_name <> 'p8'")
     assert _bag(plain.select(*whole.columns)) == _bag(whole.where("product_name <> 'p8'"))
+
+
+def test_continuous_queries_pick_up_new_drops(spark):
+    work = new_work_dir(spark, "continuous")
+    landing = f"{work}/landing"
+    _drop(spark, landing, FIRST)
+    lines = read_purchase_stream(spark, landing)
+    run = ingest_purchases(lines, f"{work}/data", f"{work}/checkpoints", available_now=False,
+                           processing_time="1 second")
+    counts = live.stream_category_counts(accepted_purchases(lines))
+    query = live.run_update_stream(counts, f"{work}/counts", f"{work}/counts-checkpoint", available_now=False,
+                                   processing_time="1 second")
+    try:
+        for q in run.queries + [query]:
+            q.processAllAvailable()
+        _drop(spark, landing, SECOND)
+        for q in run.queries + [query]:
+            q.processAllAvailable()
+    finally:
+        run.stop()
+        query.stop()
+    whole = accepted_purchases(spark.createDataFrame(FIRST + SECOND, LINES_SCHEMA))
+    assert _bag(read_ingested_purchases(spark, run.store)) == _bag(whole)
+    want = whole.groupBy("purchase_date", "product_category").agg(F.count(F.lit(1)).alias("purchases"))
+    got = live.read_latest(spark, f"{work}/counts", ["purchase_date", "product_category"], ["purchases"])
+    assert _bag(got) == _bag(want)
