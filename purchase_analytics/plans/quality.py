@@ -39,6 +39,28 @@ def purchases_not_in_catalog(purchases: DataFrame, catalog: DataFrame,
             .groupBy("reason").agg(F.sum("n").alias("purchases")))
 
 
+def catalog_price_drift(purchases: DataFrame, catalog: DataFrame,
+                        max_broadcast_rows: int | None = None) -> DataFrame:
+    """Per catalog product with priced purchases: how far purchase prices stray from catalog prices.
+
+    purchases (rows with a price), off_catalog (rows whose price is none of the
+    product's catalog prices) and max_drift (the largest distance from a purchase
+    price to the nearest catalog price; 0 when all match). Purchases are counted
+    per (name, price) first, so each distinct price is compared once.
+    """
+    prices = purchases.where(F.col("product_price").isNotNull()) \
+        .groupBy("product_name", "product_price").agg(F.count(F.lit(1)).alias("n"))
+    offered = catalog.select("product_name", "prices")
+    if has_at_most(offered, max_broadcast_rows):
+        offered = F.broadcast(offered)
+    nearest = F.array_min(F.transform("prices", lambda c: F.abs(c.cast("bigint") - F.col("product_price"))))
+    checked = prices.join(offered, "product_name").select("product_name", "n", nearest.alias("drift"))
+    return checked.groupBy("product_name").agg(
+        F.sum("n").alias("purchases"),
+        F.coalesce(F.sum(F.when(F.col("drift") > 0, F.col("n"))), F.lit(0).cast("bigint")).alias("off_catalog"),
+        F.max("drift").alias("max_drift"))
+
+
 def unsold_products(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog products no purchase names exactly, with the size of their category list."""
     sold = purchases.select("product_name").distinct()
@@ -83,6 +105,11 @@ def run_purchases_not_in_catalog(spark: SparkSession, tables_dir: str) -> DataFr
                                     tables.product_catalog(spark, tables_dir))
 
 
+def run_catalog_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_price_drift(tables.purchase_events(spark, tables_dir),
+                               tables.product_catalog(spark, tables_dir))
+
+
 def run_unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unsold_products(tables.purchase_events(spark, tables_dir), tables.product_catalog(spark, tables_dir))
 
@@ -147,3 +174,12 @@ SELECT 'set' AS mode, s.m = n.c AS same, CASE WHEN s.m <> n.c THEN 'content' END
 UNION ALL
 SELECT 'multiset', true, NULL, n.c, n.c, n.c FROM n
 """
+
+CATALOG_PRICE_DRIFT_SQL = """
+SELECT p.product_name, count(*) AS purchases,
+       count(*) FILTER (WHERE d > 0) AS off_catalog, max(d) AS max_drift
+FROM (SELECT p.product_name, list_min(list_transform(c.prices, lambda x: abs(CAST(x AS BIGINT) - p.product_price))) AS d
+      FROM purchase_events p JOIN product_catalog c ON p.product_name = c.product_name
+      WHERE p.product_price IS NOT NULL) p
+GROUP BY p.product_name
+"""

@@ -81,6 +81,15 @@ def stream_spend_per_country(accepted: DataFrame, blocks: DataFrame, countries:
         F.count(F.lit(1)).alias("purchases"), F.sum(F.col("product_price").cast("bigint")).alias("sum_price"))
 
 
+def stream_hourly_country_spend(accepted: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Pairs and spend per event day, event hour and country; late lines update their own hour."""
+    located = geolocate(accepted.select("product_price", "client_ip_address", "purchase_date",
+                                        F.substring("purchase_time", 1, 2).cast("int").alias("hour")),
+                        blocks, countries)
+    return located.groupBy("purchase_date", "hour", F.col("country_name").alias("country")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("product_price").cast("bigint")).alias("sum_price"))
+
+
 def stream_category_counts(accepted: DataFrame) -> DataFrame:
     """Purchases per event day and category; a late line updates its own day."""
     return accepted.groupBy("purchase_date", "product_category").agg(F.count(F.lit(1)).alias("purchases"))
@@ -118,6 +127,13 @@ def run_stream_spend_per_country(spark: SparkSession, tables_dir: str) -> DataFr
     return _run(spark, "stream-spend-per-country", agg, ["country"], ["purchases", "sum_price"])
 
 
+def run_stream_hourly_country_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    agg = stream_hourly_country_spend(_accepted_stream(spark, tables_dir), tables.geo_blocks(spark, tables_dir),
+                                      tables.geo_countries(spark, tables_dir))
+    return _run(spark, "stream-hourly-country-spend", agg, ["purchase_date", "hour", "country"],
+                ["purchases", "sum_price"])
+
+
 def run_stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = stream_category_counts(_accepted_stream(spark, tables_dir))
     return _run(spark, "stream-category-counts", agg, ["purchase_date", "product_category"], ["purchases"])
@@ -168,3 +184,12 @@ STREAM_REJECTED_REASONS_SQL = (
     "SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, reason, count(*) AS lines FROM ("
     "SELECT arrived_at, " + REJECT_REASON_SQL + " AS reason FROM purchase_lines) r "
     "WHERE reason IS NOT NULL GROUP BY 1, 2")
+
+STREAM_HOURLY_COUNTRY_SPEND_SQL = (
+    "WITH " + _ACCEPTED + ", p AS (SELECT *, " + duckdb_address_number("client_ip_address") +
+    " AS ip_num FROM accepted), " + BLOCKS_CTE + """
+SELECT p.purchase_date, CAST(substr(p.purchase_time, 1, 2) AS INTEGER) AS hour, c.country_name AS country,
+       count(*) AS purchases, CAST(sum(p.product_price) AS BIGINT) AS sum_price
+FROM p JOIN b ON p.ip_num BETWEEN b.lo AND b.hi JOIN geo_countries c ON b.geoname_id = c.geoname_id
+GROUP BY 1, 2, 3
+""")

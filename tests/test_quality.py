@@ -7,6 +7,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     (q.run_purchases_not_in_catalog, q.PURCHASES_NOT_IN_CATALOG_SQL),
     (q.run_unsold_products, q.UNSOLD_PRODUCTS_SQL),
+    (q.run_catalog_price_drift, q.CATALOG_PRICE_DRIFT_SQL),
     (q.run_catalog_category_sizes, q.CATALOG_CATEGORY_SIZES_SQL),
     (q.run_purchase_row_quality, q.PURCHASE_ROW_QUALITY_SQL),
     (q.run_compare_tables_self, q.COMPARE_TABLES_SELF_SQL),
