@@ -217,6 +217,12 @@ def distinct_buyers_per_country(located: DataFrame) -> DataFrame:
         .agg(F.countDistinct(ADDRESS_NUMBER).alias("buyers"))
 
 
+def top_countries_by_distinct_buyers(located: DataFrame, k: int = 10) -> DataFrame:
+    """The k countries with the most distinct buyer addresses; ties by name ascending, null first."""
+    return top_k(distinct_buyers_per_country(located),
+                 [F.col("buyers").desc(), F.col("country").asc_nulls_first()], k)
+
+
 def approx_distinct_buyers_per_country(located: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog sketch estimate of distinct buyer addresses per country.
 
@@ -379,6 +385,11 @@ def run_distinct_buyers_per_country(spark: SparkSession, tables_dir: str) -> Dat
         _located(spark, tables_dir, ["client_ip_address"], keep_internal=True))
 
 
+def run_top_countries_by_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_countries_by_distinct_buyers(
+        _located(spark, tables_dir, ["client_ip_address"], keep_internal=True))
+
+
 def run_approx_distinct_buyers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_buyers_per_country(
         _located(spark, tables_dir, ["client_ip_address"], keep_internal=True))
@@ -551,3 +562,8 @@ SELECT c.country_name AS country, count(*) AS purchases, CAST(sum(product_price)
 FROM pairs JOIN geo_countries c ON pairs.geoname_id = c.geoname_id
 GROUP BY c.country_name
 """
+
+TOP_COUNTRIES_BY_DISTINCT_BUYERS_SQL = "WITH " + LOCATED_CTE + """
+SELECT country_name AS country, count(DISTINCT ip_num) AS buyers FROM located GROUP BY country_name
+ORDER BY buyers DESC, country ASC NULLS FIRST LIMIT 10
+"""

@@ -25,6 +25,7 @@ CASES = [
     (r.run_top_products_per_country, r.TOP_PRODUCTS_PER_COUNTRY_SQL),
     (r.run_top_categories_per_country, r.TOP_CATEGORIES_PER_COUNTRY_SQL),
     (r.run_distinct_buyers_per_country, r.DISTINCT_BUYERS_PER_COUNTRY_SQL),
+    (r.run_top_countries_by_distinct_buyers, r.TOP_COUNTRIES_BY_DISTINCT_BUYERS_SQL),
     (r.run_spend_per_block, r.SPEND_PER_BLOCK_SQL),
     (r.run_proxy_and_satellite_spend, r.PROXY_AND_SATELLITE_SPEND_SQL),
     (r.run_spend_per_registered_country, r.SPEND_PER_REGISTERED_COUNTRY_SQL),
