@@ -145,10 +145,12 @@ def run_stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines received more than once. Only lines already seen twice are written out, so the
+    result folder grows with the duplicates, not with every line of the stream."""
     lines = read_purchase_stream(spark, table_stream_source(tables_dir, "purchase_lines"))
-    counts = _run(spark, "stream-duplicate-lines", stream_line_occurrences(lines), ["line"],
-                  ["occurrences", "first_arrival", "last_arrival"])
-    return counts.where(F.col("occurrences") >= 2)
+    repeated = stream_line_occurrences(lines).where(F.col("occurrences") >= 2)
+    return _run(spark, "stream-duplicate-lines", repeated, ["line"],
+                ["occurrences", "first_arrival", "last_arrival"])
 
 
 # ---------------------------------------------------------------------------
