@@ -153,18 +153,22 @@ def generate_catalog(spark: SparkSession, n_products: int = DEFAULT_PRODUCTS,
                                           prices.alias("prices"))
 
 
-def number_catalog(catalog: DataFrame, partitions: int = 16) -> DataFrame:
-    """Catalog rows with ``_idx`` 0..N-1 in product-name order, computed without one big task."""
-    ranged = catalog.repartitionByRange(partitions, "product_name") \
-        .withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy("product_name")) - 1)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+def number_catalog(catalog: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Catalog rows with ``_idx`` 0..N-1 that depends on the names alone, computed without one big task.
+
+    A product's bucket comes from a hash of its name, its place in the bucket from the order of
+    names, and a bucket's first number from the sizes of the buckets before it. However the rows
+    are partitioned, and however often this runs, a product gets the same number.
+    """
+    placed = catalog.withColumn("_bucket", F.pmod(F.xxhash64("product_name"), F.lit(buckets)))
+    local = placed.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy("product_name")) - 1)
+    sizes = placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
-    return local.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
-        .withColumn("_idx", F.col("_offset") + F.col("_pos")).drop("_part", "_pos", "_offset")
+    return local.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket") \
+        .withColumn("_idx", F.col("_offset") + F.col("_pos")).drop("_bucket", "_pos", "_offset")
 
 
 def generate_purchases(catalog: DataFrame, n: int = DEFAULT_PURCHASES, start: str = DEFAULT_FROM,

@@ -92,3 +92,11 @@ def test_purchases_from_generated_catalog(spark):
     checked = purchases.join(catalog, "product_name").where(
         F.array_contains("prices", F.col("product_price")) & F.array_contains("categories", F.col("product_category")))
     assert checked.count() == 5000
+
+
+def test_large_catalogs_give_every_purchase_once_and_the_same_rows_again(spark):
+    catalog = gen.generate_catalog(spark, n_products=20_000)
+    first = gen.generate_purchases(catalog, partitions=2).collect()
+    assert len({r.id for r in first}) == len(first) == 10_000
+    again = gen.generate_purchases(catalog.repartition(13), partitions=5).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
