@@ -127,17 +127,19 @@ def top_buyers_by_spend(purchases: DataFrame, k: int = 10) -> DataFrame:
     return top_k(spend, [F.col("sum_price").desc_nulls_last(), F.col("client_ip_address").asc()], k)
 
 
-def approx_top_products(purchases: DataFrame, k: int = 10, max_items_tracked: int = 10000) -> DataFrame:
-    """Estimated k most purchased products with a frequent-items sketch in bounded memory.
+def approx_top_products(purchases: DataFrame, k: int = 10, buckets: int = 1 << 16, heaviest: int = 1000) -> DataFrame:
+    """The k most purchased products, found with bounded memory however many products there are.
 
-    Each task keeps a sketch of at most ``max_items_tracked`` items; sketches merge
-    in the final aggregate, so no product list is ever gathered whole.
+    Purchases are first counted per hash bucket of the product name; then only the products of the
+    heaviest buckets are counted, exactly. At most ``heaviest`` buckets can hold a share of
+    1/``heaviest`` of the purchases, so no product with that share is missed.
     """
-    top = purchases.select(
-        F.expr(f"approx_top_k(product_name, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return (top.select(F.explode("top").alias("t"))
-            .select(F.col("t.item").alias("product_name"),
-                    F.col("t.count").cast("double").alias("purchases_estimate")))
+    bucket = F.pmod(F.xxhash64("product_name"), F.lit(buckets)).alias("_bucket")
+    named = purchases.where(F.col("product_name").isNotNull()).select("product_name", bucket)
+    heavy = top_k(named.groupBy("_bucket").agg(_rows().alias("_n")), [F.col("_n").desc(), F.col("_bucket").asc()], heaviest)
+    counts = (named.join(F.broadcast(heavy.select("_bucket")), "_bucket", "left_semi")
+              .groupBy("product_name").agg(_rows().cast("double").alias("purchases_estimate")))
+    return top_k(counts, [F.col("purchases_estimate").desc(), F.col("product_name").asc()], k)
 
 
 def approx_price_quantiles_per_category(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -217,6 +219,20 @@ def distinct_buyers_per_country(located: DataFrame) -> DataFrame:
         .agg(F.countDistinct(ADDRESS_NUMBER).alias("buyers"))
 
 
+def repeat_buyer_share_per_country(located: DataFrame) -> DataFrame:
+    """Per country, the distinct buyers, those who bought on two or more stored days, and their share.
+
+    Days are reduced to the first and the last of each buyer before anything else, so a buyer with
+    many purchases is one row per task.
+    """
+    days = located.groupBy("country_name", ADDRESS_NUMBER).agg(
+        F.min("purchase_date").alias("first_day"), F.max("purchase_date").alias("last_day"))
+    repeats = F.coalesce(F.sum((F.col("first_day") < F.col("last_day")).cast("bigint")), F.lit(0))
+    return days.groupBy(F.col("country_name").alias("country")) \
+        .agg(_rows().alias("buyers"), repeats.alias("repeat_buyers")) \
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+
+
 def top_countries_by_distinct_buyers(located: DataFrame, k: int = 10) -> DataFrame:
     """The k countries with the most distinct buyer addresses; ties by name ascending, null first."""
     return top_k(distinct_buyers_per_country(located),
@@ -385,6 +401,11 @@ def run_distinct_buyers_per_country(spark: SparkSession, tables_dir: str) -> Dat
         _located(spark, tables_dir, ["client_ip_address"], keep_internal=True))
 
 
+def run_repeat_buyer_share_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_buyer_share_per_country(
+        _located(spark, tables_dir, ["client_ip_address", "purchase_date"], keep_internal=True))
+
+
 def run_top_countries_by_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_countries_by_distinct_buyers(
         _located(spark, tables_dir, ["client_ip_address"], keep_internal=True))
@@ -543,6 +564,14 @@ DISTINCT_BUYERS_PER_COUNTRY_SQL = "WITH " + LOCATED_CTE + """
 SELECT country_name AS country, count(DISTINCT ip_num) AS buyers FROM located GROUP BY country_name
 """
 
+REPEAT_BUYER_SHARE_PER_COUNTRY_SQL = "WITH " + LOCATED_CTE + """,
+buyers AS (SELECT country_name AS country, ip_num, count(DISTINCT purchase_date) AS days
+           FROM located GROUP BY country_name, ip_num)
+SELECT country, count(*) AS buyers, count(*) FILTER (days >= 2) AS repeat_buyers,
+       count(*) FILTER (days >= 2) / count(*) AS repeat_share
+FROM buyers GROUP BY country
+"""
+
 SPEND_PER_BLOCK_SQL = "WITH " + PAIRS_CTE + """
 SELECT network, count(*) AS purchases, CAST(sum(product_price) AS BIGINT) AS sum_price
 FROM pairs GROUP BY network

@@ -45,3 +45,11 @@ def test_approx_top_products_bounds(spark, small_dir, odd_dir, which):
     assert all(abs(est - counts[name]) <= 0.001 * n for name, est in got.items())
     assert all(name in got for name, c in counts.items() if c > tenth + 0.002 * n)
     assert all(counts[name] >= tenth - 0.002 * n for name in got)
+
+
+def test_approx_top_products_among_many_rare_ones(spark):
+    rare = spark.range(300_000).select(F.concat(F.lit("rare"), "id").alias("product_name"))
+    popular = spark.range(9_000).select(F.concat(F.lit("popular"), F.col("id") % 9).alias("product_name"))
+    top = r.approx_top_products(rare.union(popular)).collect()
+    assert len(top) == 10
+    assert {(x.product_name, x.purchases_estimate) for x in top[:9]} == {(f"popular{i}", 1000.0) for i in range(9)}

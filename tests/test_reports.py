@@ -29,6 +29,7 @@ CASES = [
     (r.run_spend_per_block, r.SPEND_PER_BLOCK_SQL),
     (r.run_proxy_and_satellite_spend, r.PROXY_AND_SATELLITE_SPEND_SQL),
     (r.run_spend_per_registered_country, r.SPEND_PER_REGISTERED_COUNTRY_SQL),
+    (r.run_repeat_buyer_share_per_country, r.REPEAT_BUYER_SHARE_PER_COUNTRY_SQL),
 ]
 
 
