@@ -138,6 +138,9 @@ def join_numbers_to_blocks(facts: DataFrame, parsed_blocks: DataFrame,
     histogram = block_histogram(parsed_blocks)
     levels = choose_levels(histogram, max_expansion) or [32]  # no valid block: nothing can match
     keyed = expand_to_levels(parsed_blocks.drop(BLOCK_KEY), levels)
+    if facts.isStreaming and expanded_rows(histogram, levels) > broadcast_row_limit(facts.sparkSession, max_broadcast_rows):
+        # A stream cannot be counted or sorted first; a micro-batch is joined as it comes.
+        return _expand_addresses(facts, levels).join(keyed, BLOCK_KEY).drop(BLOCK_KEY)
     if expanded_rows(histogram, levels) <= broadcast_row_limit(facts.sparkSession, max_broadcast_rows):
         return _expand_addresses(facts, levels).join(F.broadcast(keyed), BLOCK_KEY).drop(BLOCK_KEY)
     return _shuffle_join_numbers(facts, keyed, levels)
@@ -149,21 +152,22 @@ def _shuffle_join_numbers(facts: DataFrame, keyed: DataFrame, levels: list[int])
     Rows per address are counted with a map-side combine, and each distinct address
     is matched to its blocks by a shuffle join on the block key. Joining the facts
     back by address would put every row of a hot address in one task, so the
-    hottest addresses (a bounded list, broadcast) get several salt values: a fact
-    row takes one by a hash of its content (deterministic, so a recomputed task
-    sends it to the same place) and the address's block pairs are repeated for each.
+    hottest addresses (a bounded list, broadcast) get several salt values: fact rows
+    take them in turn by their place in the task that reads them, so that equal rows
+    spread too, and the address's block pairs are repeated for each. An address that
+    is not on the list has under a thousandth of the rows.
     """
     counts = facts.where(F.col(ADDRESS_NUMBER).isNotNull()).groupBy(ADDRESS_NUMBER) \
         .agg(F.count(F.lit(1)).alias("_rows"))
     address_blocks = _expand_addresses(counts.select(ADDRESS_NUMBER), levels).join(keyed, BLOCK_KEY) \
         .drop(BLOCK_KEY)
-    hot = (counts.orderBy(F.col("_rows").desc()).limit(HOT_ADDRESSES)
+    hot = (counts.orderBy(F.col("_rows").desc(), ADDRESS_NUMBER).limit(HOT_ADDRESSES)
            .where(F.col("_rows") >= HOT_ADDRESS_ROWS)
            .select(ADDRESS_NUMBER, F.ceil(F.col("_rows") / ROWS_PER_SPLIT).cast("int").alias("_splits")))
     splits = F.coalesce(F.col("_splits"), F.lit(1))
-    salted_facts = facts.join(F.broadcast(hot), ADDRESS_NUMBER, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), splits.cast("long")).cast("int")) \
-        .drop("_splits")
+    salted_facts = facts.withColumn("_row", F.monotonically_increasing_id()) \
+        .join(F.broadcast(hot), ADDRESS_NUMBER, "left") \
+        .withColumn("_salt", F.pmod("_row", splits.cast("long")).cast("int")).drop("_splits", "_row")
     salted_pairs = address_blocks.join(F.broadcast(hot), ADDRESS_NUMBER, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits")
     return salted_facts.join(salted_pairs, [ADDRESS_NUMBER, "_salt"]).drop("_salt")

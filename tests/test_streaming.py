@@ -107,3 +107,12 @@ def test_continuous_queries_pick_up_new_drops(spark):
     want = whole.groupBy("purchase_date", "product_category").agg(F.count(F.lit(1)).alias("purchases"))
     got = live.read_latest(spark, f"{work}/counts", ["purchase_date", "product_category"], ["purchases"])
     assert _bag(got) == _bag(want)
+
+
+def test_located_streams_run_past_the_broadcast_bound(spark, odd_dir):
+    expected = sorted(map(tuple, live.run_stream_spend_per_country(spark, odd_dir).collect()), key=repr)
+    spark.conf.set("spark.purchase_analytics.maxBroadcastRows", "0")
+    try:
+        assert sorted(map(tuple, live.run_stream_spend_per_country(spark, odd_dir).collect()), key=repr) == expected
+    finally:
+        spark.conf.unset("spark.purchase_analytics.maxBroadcastRows")
