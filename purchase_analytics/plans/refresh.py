@@ -3,7 +3,9 @@
 A run takes the newly arrived purchases and all stored purchases (the new ones
 included). It recomputes only the days the new rows touch, from every stored row
 of those days, and replaces just those day partitions with a dynamic partition
-overwrite. Re-running on the same input rewrites the same content.
+overwrite. Re-running on the same input rewrites the same content. A day on which no
+purchase can be located any more is replaced too: every day holds a row without
+purchases, which readers leave out.
 """
 
 from __future__ import annotations
@@ -38,7 +40,9 @@ def refresh_daily_country_spend(new_rows: DataFrame, stored: DataFrame, blocks:
     days = new_rows.select("purchase_date").where(F.col("purchase_date").isNotNull()).distinct()
     affected = stored.join(F.broadcast(days) if _few_days(days) else days, "purchase_date", "left_semi")
     spend = daily_country_spend(affected, blocks, countries)
-    (spend.select("country", "purchases", "sum_price", "purchase_date")
+    touched = days.select(F.lit(None).cast("string").alias("country"), F.lit(0).cast("bigint").alias("purchases"),
+                          F.lit(None).cast("bigint").alias("sum_price"), "purchase_date")
+    (spend.select("country", "purchases", "sum_price", "purchase_date").union(touched)
      .repartition("purchase_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("purchase_date").parquet(table_path))
@@ -51,7 +55,7 @@ def _few_days(days: DataFrame, max_days: int = 100_000) -> bool:
 
 def read_daily_country_spend(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(DAILY_COUNTRY_SPEND_SCHEMA).parquet(table_path) \
-        .select("purchase_date", "country", "purchases", "sum_price")
+        .where("purchases > 0").select("purchase_date", "country", "purchases", "sum_price")
 
 
 def run_refresh_daily_country_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

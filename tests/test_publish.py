@@ -152,3 +152,14 @@ def test_jdbc_round_trip_keeps_odd_text_and_reads_in_ranges(spark):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     ranged = read_jdbc(spark, target, "odd_names", partition_column="sum_price", lower=10, upper=50, partitions=3)
     assert ranged.rdd.getNumPartitions() == 3 and sorted(map(tuple, ranged.collect())) == sorted(rows)
+
+
+def test_refresh_replaces_days_without_located_purchases(spark, odd_dir):
+    purchases, countries = tables.purchase_events(spark, odd_dir), tables.geo_countries(spark, odd_dir)
+    blocks = tables.geo_blocks(spark, odd_dir)
+    fewer = blocks.where(F.col("network").startswith("1"))
+    path, fresh = new_work_dir(spark, "refresh-shrunk"), new_work_dir(spark, "refresh-fresh")
+    refresh.refresh_daily_country_spend(purchases, purchases, blocks, countries, path)
+    refresh.refresh_daily_country_spend(purchases, purchases, fewer, countries, path)
+    refresh.refresh_daily_country_spend(purchases, purchases, fewer, countries, fresh)
+    assert _bag(refresh.read_daily_country_spend(spark, path)) == _bag(refresh.read_daily_country_spend(spark, fresh))
