@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,10 +14,6 @@ def data_root() -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[4]", "purchase-analytics-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pa-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
