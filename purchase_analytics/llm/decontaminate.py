@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
-from purchase_analytics.llm.texts import as_bytes, column, compute_columns, ranges, sums_between
+from purchase_analytics.llm.texts import as_bytes, column, compute_columns, ranges, restore, set_aside
 
 #: A-Z in lower case; every other ASCII character but digits and letters separates words.
 WORD_BYTES = bytes(
@@ -234,5 +234,5 @@ def run_find_contaminated_documents(spark: SparkSession, tables_dir: str) -> Dat
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, columns and texts as they are."""
-    found = find_benchmark_passages(docs, benchmark, docs.columns)
-    return found.where(~F.col("contaminated")).select(*(column(c) for c in docs.columns))
+    own = set_aside(docs)
+    return restore(find_benchmark_passages(own, benchmark, own.columns).where(~F.col("contaminated")), docs)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from purchase_analytics.llm.texts import column, compute_columns, ranges
+from purchase_analytics.llm.texts import column, compute_columns, ranges, restore, set_aside
 
 UNDETERMINED = "und"
 
@@ -182,5 +182,6 @@ def run_identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """The documents whose text has a language, columns and texts as they are."""
-    found = identify_languages(docs, docs.where(~is_held_out(F.col("doc_id"))), docs.columns)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*(column(c) for c in docs.columns))
+    own = set_aside(docs)
+    found = identify_languages(own, own.where(~is_held_out(F.col("doc_id"))), own.columns)
+    return restore(found.where(F.col("lang_pred") != UNDETERMINED), docs)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
-from purchase_analytics.llm.texts import as_bytes, column, compute_columns, intern, ranges, summarise_tasks, sums_between
+from purchase_analytics.llm.texts import as_bytes, compute_columns, intern, ranges, restore, set_aside, summarise_tasks, sums_between
 
 SYMBOLS = b"#*$%&|<>"
 BUCKET_BITS = 16
@@ -148,5 +148,5 @@ def run_judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are kept, columns and texts as they are."""
-    found = judge_quality(docs, trusted_texts(docs, labels), docs.columns)
-    return found.where("kept").select(*(column(c) for c in docs.columns))
+    own = set_aside(docs)
+    return restore(judge_quality(own, trusted_texts(own, labels), own.columns).where("kept"), docs)

@@ -91,7 +91,7 @@ def shard_records(spark: SparkSession, records: DataFrame, map_path: str, shards
     """
     row = "row of the whole table"
     records = written(spark, records.withColumn("virtual_slot", slot_of(doc_id)).withColumn(row, F.monotonically_increasing_id()), "records")
-    slots = written(spark, records.groupBy("virtual_slot").agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")), "slots")
+    slots = written(spark, records.groupBy("virtual_slot").agg(F.coalesce(F.sum(size), F.lit(0)).alias("bytes"), F.count("*").alias("rows")), "slots")
     slot_map = SlotMap(spark, map_path)
     slot_map.create(shards)
     shard_of = slot_map.rebalance(slots.select("virtual_slot", "bytes"), shards)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from purchase_analytics.llm.components import connected_components, written
-from purchase_analytics.llm.texts import LOWER, as_bytes, column, compute_columns, ranges
+from purchase_analytics.llm.texts import LOWER, as_bytes, column, compute_columns, ranges, restore, set_aside
 
 MAX_DISTANCE = 3
 
@@ -218,8 +218,8 @@ def run_find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id; columns and texts as they are."""
     row = "row of the whole table"
-    stored = written(spark, with_fingerprints(docs, docs.columns, "text", 3).withColumn(row, F.monotonically_increasing_id()), "documents")
+    stored = written(spark, with_fingerprints(set_aside(docs), set_aside(docs).columns, "text", 3).withColumn(row, F.monotonically_increasing_id()), "documents")
     rows = stored.select("print", "doc_id", row)
     first = (rows.join(find_near_duplicates(spark, rows), "print").groupBy("component_id")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("best")).select(F.col("best")[row].alias(row)))
-    return stored.join(first, row, "left_semi").select(*(column(c) for c in docs.columns))
+    return restore(stored.join(first, row, "left_semi"), docs)

@@ -24,6 +24,16 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with neutral names for all columns but doc_id, text and lang, so that no computed
+    column can take the place of one of theirs; `restore` gives the names back."""
+    return docs.toDF(*(c if c in ("doc_id", "text", "lang") else f"column {i}" for i, c in enumerate(docs.columns)))
+
+
+def restore(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select(*(column(c) for c in set_aside(docs).columns)).toDF(*docs.columns)
+
+
 def parts(batch: pa.RecordBatch, name: str, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with at most `limit` bytes in column `name`, or one row if that is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column(name)), 0)
