@@ -32,7 +32,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = Numbering()
+        self.pieces = Numbering(700_000)
         self.forget()
 
     def forget(self) -> None:
