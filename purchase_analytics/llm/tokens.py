@@ -10,9 +10,10 @@ import numpy as np
 
 from purchase_analytics.llm.texts import Numbering, ranges
 
-#: Single spaces between other characters, where every text may be cut: both byte-level and word
-#: tokenizers begin a new piece there and never look back over it.
-BREAK = re.compile(r"(?<=\S) (?=\S)")
+#: Pieces that byte-level and word tokenizers encode the same way alone as in their text: a line feed
+#: between words, a plain word before a punctuation mark, else all up to the next space or line feed.
+#: Other white space does not end a piece, as the libraries do not agree on which characters it has.
+PIECE = re.compile(r"\n(?=\S)|\s*[A-Za-zß-öø-ÿ]++(?=[.,;:!?])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,13 +41,10 @@ class TextEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end_id` after each, and where each text begins (and the last ends)."""
-        pieces = [BREAK.split(t) for t in texts]
-        for own in pieces:
-            own[0] = (own[0],)  # has no space before it
+        pieces = [PIECE.findall(t) or [""] for t in texts]
         numbers, begins, fresh, anew = self.pieces.look_up(pieces)
         if anew:
             self.forget()
-        fresh = [p[0] if isinstance(p, tuple) else " " + p for p in fresh]
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(e) for e in encoded], dtype=np.int64)))

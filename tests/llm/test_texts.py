@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from purchase_analytics.llm import decontaminate, language, mixing, packing, pages, quality, sharding, simhash, token_files, urls
 from purchase_analytics.llm.components import connected_components
+from purchase_analytics.llm.tokens import TextEncoder
 from purchase_analytics.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, print int"
@@ -158,6 +160,19 @@ def plain_ids(text, name, end):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_encode_like_whole_texts(name):
+    """On made-up texts of white space, punctuation, accents and words in any order."""
+    parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "a", "Word", "été", "'s", "don't", ".", ",", "...", "!",
+             "\u0301", "\u0338", "7", "½", "×", "ß", "中", "Ж", "_", "<|endoftext|>", "😀", "\u200d", "İ", "\x00"]
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(20_000)]
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    ids, bounds = encoder.encode(texts, 2)
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert all(ids[a:b].tolist() == [*w.ids, 2] for a, b, w in zip(bounds, bounds[1:], whole))
+
+
 def test_packing(docs, empty):
     small = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     pieces = packing.packed_pieces(small).collect()
