@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purchase_analytics.operators.broadcast import has_at_most
@@ -49,3 +49,10 @@ def geolocate(purchases: DataFrame, blocks: DataFrame, countries: DataFrame,
     located = located_blocks(blocks, countries, max_broadcast_rows)
     return cidr_join(purchases, located, parsed=True, max_broadcast_rows=max_broadcast_rows,
                      keep_internal=keep_internal)
+
+
+def require_valid(df: DataFrame, text_col: str, parsed: Column) -> None:
+    """Raise ValueError if a row has text that ``parsed`` could not read; null text is no error."""
+    malformed = df.where(F.col(text_col).isNotNull() & parsed.isNull()).select(text_col).first()
+    if malformed:
+        raise ValueError(f"malformed {text_col}: {malformed[0]!r}")
