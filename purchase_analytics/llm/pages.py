@@ -21,7 +21,7 @@ from purchase_analytics.llm.texts import column, compute_columns
 from purchase_analytics.llm.urls import host_and_path
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -31,15 +31,22 @@ CONTAINERS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("iframe noscript script style textarea title".split())
-DROPPED = frozenset("aside button dialog footer form head header menu nav object select svg template".split())
+DROPPED = frozenset("aside button dialog footer form head menu nav object select svg template".split())
 #: Words of classes, ids and roles of elements that are not part of the article.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies disqus footer header login menu modal nav navbar navigation newsletter notice popup promo related search share "
     "sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Elements that no name drops: whole pages and articles, and headings, whose ids are only anchors.
+KEPT = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+#: Names of layouts tell what a part has or lacks, not what it is.
+LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
+ARTICLE_WORDS = frozenset("article entry post story".split())
 #: What an element ends when it begins inside it, and where the search for that stops.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+#: Paths down to the outermost article or main element.
+WHOLE_ARTICLE, WHOLE_MAIN = (re.compile(rf".*?/{tag}(?:\.[^/]*)?(?=/|$)") for tag in ("article", "main"))
 
 
 class Element(NamedTuple):
@@ -55,13 +62,22 @@ class Block(NamedTuple):
     linked: int
 
 
+def left_out(tag: str, names: list[str], path: str) -> bool:
+    """Whether an element is not part of the article. A header inside an article holds its title."""
+    words = {tag} if tag == "header" else set()
+    if tag not in KEPT:
+        words.update(w for name in names for w in re.findall("[a-z]+", LAYOUT.sub("", name)))
+    if "header" in words and ("/article" in path or "/main" in path or words & ARTICLE_WORDS):
+        words.discard("header")
+    return tag in DROPPED or not DROPPED_NAMES.isdisjoint(words)
+
+
 def opened(tag: str, attributes: str, parent: Element) -> Element:
     named = [(k.lower(), v.strip("\"'").lower()) for k, v in ATTRIBUTE.findall(attributes)] if attributes else []
-    dropped = parent.dropped or tag in DROPPED or tag not in ("html", "body", "article", "main") and any(
-        not DROPPED_NAMES.isdisjoint(re.findall("[a-z]+", value)) for _, value in named)
+    dropped = parent.dropped or left_out(tag, [v for _, v in named], parent.path)
     path = parent.path
     if tag in CONTAINERS:
-        classes = sorted({re.sub(r"[\d_-]+", "", c) for k, v in named if k == "class" for c in v.split()} - {""})
+        classes = sorted({re.sub(r"[\d_/-]+", "", c) for k, v in named if k == "class" for c in v.split()} - {""})
         path += "/" + ".".join([tag, *classes])
     return Element(tag, path, dropped, parent.linked or tag == "a")
 
@@ -120,8 +136,11 @@ def text_blocks(html: str) -> list[Block]:
             stack.append(opened(tag, attributes, stack[-1]))
 
 
-def best_container(blocks: list[Block], share: float = 0.7) -> str:
-    """Path of the innermost container with at least `share` of the running text; links count against it."""
+def best_container(blocks: list[Block], share: float = 0.9) -> str:
+    """Path of the innermost container with at least `share` of the running text; links count against it.
+
+    If that is a part of an article element, or else of a main element, the whole element is taken.
+    """
     scores: dict[str, int] = {}
     for block in blocks:
         path = block.path
@@ -129,7 +148,11 @@ def best_container(blocks: list[Block], share: float = 0.7) -> str:
             scores[path] = scores.get(path, 0) + len(block.text) - 2 * block.linked
             path = path.rpartition("/")[0]
     most = max(scores.values(), default=0)
-    return max((p for p, s in scores.items() if s >= share * most), key=lambda p: (p.count("/"), scores[p], p), default="") if most > 0 else ""
+    if most <= 0:
+        return ""
+    best = max((p for p, s in scores.items() if s >= share * most), key=lambda p: (p.count("/"), scores[p], p))
+    whole = WHOLE_ARTICLE.match(best) or WHOLE_MAIN.match(best)
+    return whole[0] if whole else best
 
 
 def main_text(blocks: list[Block], agreed: str | None) -> str:

@@ -250,6 +250,18 @@ def test_pages(spark):
     assert found == {1: wanted, 2: wanted, 3: "", 4: "plain text", 5: "<p", 6: ""}
 
 
+def test_articles_are_kept_whole():
+    """Titles in headers, short sections, and parts whose names only sound like boilerplate."""
+    text = "A sentence of the article that goes on for a while. " * 20
+    inner = (f"<h1>Title</h1></header><div class='intro'><p>Short intro</p></div><div class='text w-1/2'><p>{text}</p></div>"
+             "<h2 id='search'>Search</h2><p data-role='menu'>How to search</p><section id='comments'><p>I disagree</p></section>")
+    wanted = f"Title\nShort intro\n{text.strip()}\nSearch\nHow to search"
+    for begin, end in (("<article class='post'><header>", "</article>"), ("<main><header class='top'>", "</main>")):
+        page = (f"<body class='has-sidebar'><header><p>Site name</p></header><div class='page no-sidebar'>{begin}{inner}{end}</div>"
+                "<div class='cookie-notice'>We use cookies</div><div id='sidebar'><p>Other things</p></div></body>")
+        assert pages.main_text(pages.text_blocks(page), None) == wanted
+
+
 def test_scores(spark, docs, empty):
     found = mixing.score_texts(spark, docs, docs.where("lang = 'en'"), ["doc_id", "text"], frequent_words=20).collect()
     assert len(found) == docs.count()
