@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from purchase_analytics.llm.texts import column, parts
-from purchase_analytics.llm.tokens import TextEncoder, tokenizer_file
+from purchase_analytics.llm.tokens import text_encoder, tokenizer_file
 
 WINDOW_SIZES = (256, 512, 1024, 2048)
 
@@ -84,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, *, doc_id: str
     schema = StructType([StructField(doc_id, docs.schema[doc_id].dataType), *(StructField(c, BinaryType() if c == "ids" else LongType()) for c in PIECE)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         first = TaskContext.get().partitionId() << 36  # sequences and groups of this task are numbered from here
         windows, tokens = first, dict.fromkeys(sizes, 0)
         for part in (p for b in batches for p in parts(b, text, 4 << 20)):

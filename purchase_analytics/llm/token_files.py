@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.llm.texts import column, parts
-from purchase_analytics.llm.tokens import TextEncoder, tokenizer_file
+from purchase_analytics.llm.tokens import text_encoder, tokenizer_file
 from purchase_analytics.session import new_work_dir
 
 BLOCKS = "part long, ids_before long, n_ids long, id_bytes int, ids binary, high binary, low binary, doc_ids array<long>"
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, *
     Null ids come first; documents of one id are ordered by their text's hash. Null texts are empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = TextEncoder(tokenizer), 0
+        encoder, before = text_encoder(tokenizer), 0
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         for part in (p for b in batches for p in parts(b, "text", 4 << 20)):
             ids, bounds = encoder.encode([t or "" for t in part.column("text").to_pylist()], end_id)
