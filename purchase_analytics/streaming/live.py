@@ -2,7 +2,8 @@
 
 Each aggregate is a stateful streaming aggregation in update mode: a micro-batch
 emits only the keys it changed. ``foreachBatch`` appends them under
-``batch_id=<n>``; the current result is the newest row per key. A retried batch
+``changes/batch_id=<n>``; the current result is the newest row per key, and is itself
+stored now and then, so that reading it does not take all changes. A retried batch
 recomputes the same rows from the checkpointed state, so a repeat append only
 adds identical copies, and reading the newest row per key stays exact across
 restarts.
@@ -26,18 +27,25 @@ from purchase_analytics.streaming.ingest import read_purchase_stream, table_stre
 
 
 def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint: str,
-                      available_now: bool = True, processing_time: str | None = None):
-    """Start an update-mode query appending each batch's changed rows under batch_id=<n>.
+                      available_now: bool = True, processing_time: str | None = None,
+                      keys: Sequence[str] = (), snapshot_every: int = 100):
+    """Start an update-mode query appending each batch's changed rows under changes/batch_id=<n>.
 
     With ``available_now`` it processes what has arrived and stops; otherwise it
     keeps running, triggered every ``processing_time`` (e.g. '1 minute') if given.
+    Given the grouping ``keys``, it stores the current result under snapshots/ after every
+    ``snapshot_every`` batches, so that readers need no change older than that.
     """
     spark = aggregated.sparkSession
+    values = [c for c in aggregated.columns if c not in keys]
     empty = spark.createDataFrame([], aggregated.schema)
-    empty.write.mode("append").parquet(f"{out_dir}/batch_id=-1")
+    for part in ("changes", "snapshots"):
+        empty.write.mode("append").parquet(f"{out_dir}/{part}/batch_id=-1")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
+        if keys and batch_id and batch_id % snapshot_every == 0:
+            read_latest(spark, out_dir, keys, values).write.mode("append").parquet(f"{out_dir}/snapshots/batch_id={batch_id - 1}")
+        batch.write.mode("append").parquet(f"{out_dir}/changes/batch_id={batch_id}")
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -49,8 +57,15 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Newest row per key over all appended batches."""
-    batches = spark.read.parquet(out_dir)
+    """Newest row per key over the last snapshot and the batches after it.
+
+    A snapshot counts once changes of a later batch are stored, as it was complete before them.
+    """
+    changes, snapshots = (spark.read.parquet(f"{out_dir}/{part}") for part in ("changes", "snapshots"))
+    last_change = changes.agg(F.max("batch_id")).first()[0]
+    snapshot = snapshots.where(F.col("batch_id") < F.lit(last_change)).agg(F.max("batch_id")).first()[0]
+    batches = changes if snapshot is None else changes.where(F.col("batch_id") > snapshot).unionByName(
+        snapshots.where(F.col("batch_id") == snapshot))
     newest = batches.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -59,7 +74,7 @@ def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], values:
 def _run(spark: SparkSession, name: str, aggregated: DataFrame, keys: list[str],
          values: list[str]) -> DataFrame:
     work = new_work_dir(spark, name)
-    query = run_update_stream(aggregated, f"{work}/result", f"{work}/checkpoint")
+    query = run_update_stream(aggregated, f"{work}/result", f"{work}/checkpoint", keys=keys)
     query.awaitTermination()
     return read_latest(spark, f"{work}/result", keys, values)
 

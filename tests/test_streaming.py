@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.lines import accepted_purchases
@@ -53,18 +54,22 @@ def test_ingest_restart_keeps_every_line_once(spark):
     assert rejects == Counter({"name": 1, "price": 1, "timestamp": 1, "field_count": 1})
 
 
-def test_live_aggregate_restart_matches_batch(spark):
+@pytest.mark.parametrize("snapshots", [{}, {"keys": ["purchase_date", "product_category"], "snapshot_every": 1}])
+def test_live_aggregate_restart_matches_batch(spark, snapshots):
     work = new_work_dir(spark, "live-test")
     landing, out, checkpoint = f"{work}/landing", f"{work}/result", f"{work}/checkpoint"
     _drop(spark, landing, FIRST)
 
     def run_once():
         counts = live.stream_category_counts(accepted_purchases(read_purchase_stream(spark, landing)))
-        live.run_update_stream(counts, out, checkpoint).awaitTermination()
+        live.run_update_stream(counts, out, checkpoint, **snapshots).awaitTermination()
 
     run_once()
-    _drop(spark, landing, SECOND)
-    run_once()
+    for rows in (SECOND[:2], SECOND[2:]):
+        _drop(spark, landing, rows)
+        run_once()
+    if snapshots:  # the last snapshot stands for the changes before it
+        assert spark.read.parquet(f"{out}/snapshots").where("batch_id = 1").count() > 1
     got = live.read_latest(spark, out, ["purchase_date", "product_category"], ["purchases"])
     whole = accepted_purchases(spark.createDataFrame(FIRST + SECOND, LINES_SCHEMA))
     want = whole.groupBy("purchase_date", "product_category").agg(F.count(F.lit(1)).alias("purchases"))
