@@ -1,7 +1,7 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
-Every page votes for the innermost container that holds most of its running text, described by the
-tags and classes that lead to it, without numbers. The path with most votes of a host is then used to
+Every page votes for the container that holds its article, described by the tags and classes that lead
+to it, without numbers. The path with most votes of a host is then used to
 extract the text of all its pages; a page without that container falls back to its own choice.
 """
 
@@ -79,7 +79,7 @@ def opened(tag: str, attributes: str, parent: Element) -> Element:
     if tag in CONTAINERS:
         classes = sorted({re.sub(r"[\d_/-]+", "", c) for k, v in named if k == "class" for c in v.split()} - {""})
         path += "/" + ".".join([tag, *classes])
-    return Element(tag, path, dropped, parent.linked or tag == "a")
+    return Element(tag, path, dropped, parent.linked or tag == "a" and parent.tag != "h1")  # titles often link to their page
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -137,9 +137,11 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def best_container(blocks: list[Block], share: float = 0.9) -> str:
-    """Path of the innermost container with at least `share` of the running text; links count against it.
+    """Path of the container that holds the article; links count against a container's text.
 
-    If that is a part of an article element, or else of a main element, the whole element is taken.
+    The innermost container with at least `share` of the running text is a part of it. If that lies in
+    an article element, or else in a main element, the whole element is taken. Otherwise the article
+    reaches as far up as more running text than links comes in: titles, leads and ends that stand beside.
     """
     scores: dict[str, int] = {}
     for block in blocks:
@@ -152,7 +154,12 @@ def best_container(blocks: list[Block], share: float = 0.9) -> str:
         return ""
     best = max((p for p, s in scores.items() if s >= share * most), key=lambda p: (p.count("/"), scores[p], p))
     whole = WHOLE_ARTICLE.match(best) or WHOLE_MAIN.match(best)
-    return whole[0] if whole else best
+    if whole:
+        return whole[0]
+    around = [best]
+    while path := around[-1].rpartition("/")[0]:
+        around.append(path)
+    return max(around, key=scores.__getitem__)
 
 
 def main_text(blocks: list[Block], agreed: str | None) -> str:

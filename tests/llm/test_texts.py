@@ -262,6 +262,15 @@ def test_articles_are_kept_whole():
         assert pages.main_text(pages.text_blocks(page), None) == wanted
 
 
+def test_articles_without_an_article_element_are_kept_whole():
+    """Title, lead and end stand beside the container of the long text; a list of links is no part of them."""
+    text = "A sentence of the article that goes on for a while. " * 20
+    post = f"<div class='post'><h1><a href='/1'>Title</a></h1><p>Lead</p><div class='text'><p>{text}</p></div><p>End</p></div>"
+    links = "<div class='places'><a href='/a'>One place</a> <a href='/b'>Another place</a></div>"
+    for page in (f"<body>{links}{post}</body>", post):
+        assert pages.main_text(pages.text_blocks(page), None) == f"Title\nLead\n{text.strip()}\nEnd"
+
+
 def test_scores(spark, docs, empty):
     found = mixing.score_texts(spark, docs, docs.where("lang = 'en'"), ["doc_id", "text"], frequent_words=20).collect()
     assert len(found) == docs.count()
