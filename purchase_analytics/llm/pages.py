@@ -1,8 +1,8 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
 Every page votes for the container that holds its article, described by the tags and classes that lead
-to it, without numbers. The path with most votes of a host is then used to
-extract the text of all its pages; a page without that container falls back to its own choice.
+to it, without numbers. Every path that a fair share of a host's pages vote for is one of its templates.
+A page whose own choice is none of them takes the template that holds all of that choice, if there is one.
 """
 
 from __future__ import annotations
@@ -162,21 +162,26 @@ def best_container(blocks: list[Block], share: float = 0.9) -> str:
     return max(around, key=scores.__getitem__)
 
 
-def main_text(blocks: list[Block], agreed: str | None) -> str:
-    for path in (agreed, best_container(blocks)):
-        inside = [b.text for b in blocks if path and (b.path + "/").startswith(path + "/")]
-        if inside:
-            return "\n".join(inside)
-    return "\n".join(b.text for b in blocks)
+def within(path: str, container: str) -> bool:
+    return (path + "/").startswith(container + "/")
 
 
-def extract_pages(spark: SparkSession, pages: DataFrame, keep: list[str], *, url: str = "url", html: str = "html") -> DataFrame:
+def main_text(blocks: list[Block], templates: list[str] | None) -> str:
+    """Text of the page's own container, or of the innermost of its host's `templates` around that."""
+    own = best_container(blocks)
+    path = max((t for t in templates or () if within(own, t)), key=len, default=own)
+    return "\n".join(b.text for b in blocks if not own or within(b.path, path))
+
+
+def extract_pages(spark: SparkSession, pages: DataFrame, keep: list[str], *, url: str = "url", html: str = "html",
+                  share: float = 0.02) -> DataFrame:
     """The `keep` columns of every page with its main `text`, one line per block.
 
-    Null html gives an empty text. Pages without a host vote together.
+    A path is a template of a host if at least `share` of the host's votes are for it. Null html gives an
+    empty text. Pages without a host have no templates.
     """
     host = F.lower(host_and_path("url")[0])
-    keep = [c for c in keep if c.lower() not in {"text", "page host", "page html"}]
+    keep = [c for c in keep if c.lower() not in {"text", "page host", "page html", "page templates"}]
     source = pages.withColumn("url", column(url)) if url != "url" else pages
     rows = source.select(*(column(c) for c in keep), host.alias("page host"), column(html).alias("page html"))
 
@@ -184,15 +189,17 @@ def extract_pages(spark: SparkSession, pages: DataFrame, keep: list[str], *, url
         return lambda pages: [pa.array([best_container(text_blocks(p or "")) for p in pages.to_pylist()], pa.string())]
 
     votes = compute_columns(rows, ["page html"], ["page host"], [StructField("path", StringType())], vote)
-    agreed = written(spark, votes.where("path <> ''").groupBy("page host", "path").count()
-                     .groupBy("page host").agg(F.max_by("path", F.struct("count", "path")).alias("agreed path")), "paths")
+    counted = written(spark, votes.where("path <> '' and `page host` <> ''").groupBy("page host", "path").count(), "paths")
+    least = counted.groupBy("page host").agg((F.sum("count") * share).alias("least"))
+    templates = written(spark, counted.join(least, "page host").where("count >= least")
+                        .groupBy("page host").agg(F.collect_list("path").alias("page templates")), "templates")
 
     def extract():
-        def work(pages: pa.Array, paths: pa.Array) -> list:
-            return [pa.array([main_text(text_blocks(p or ""), path) for p, path in zip(pages.to_pylist(), paths.to_pylist())], pa.string())]
+        def work(pages: pa.Array, templates: pa.Array) -> list:
+            return [pa.array([main_text(text_blocks(p or ""), t) for p, t in zip(pages.to_pylist(), templates.to_pylist())], pa.string())]
         return work
 
-    return compute_columns(rows.join(agreed, "page host", "left"), ["page html", "agreed path"], keep, [StructField("text", StringType())], extract)
+    return compute_columns(rows.join(templates, "page host", "left"), ["page html", "page templates"], keep, [StructField("text", StringType())], extract)
 
 
 def run_extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

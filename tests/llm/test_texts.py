@@ -271,6 +271,17 @@ def test_articles_without_an_article_element_are_kept_whole():
         assert pages.main_text(pages.text_blocks(page), None) == f"Title\nLead\n{text.strip()}\nEnd"
 
 
+def test_hosts_with_several_templates(spark):
+    """A page of the rarer template keeps its article, though the container of the others holds a teaser there."""
+    text = "A sentence of the article that goes on for a while. " * 20
+    links = "<div class='places'><a href='/a'>One place with a long name</a> <a href='/b'>Another place</a></div>"
+    common = f"<body>{links}<div class='content'><p>{text}</p></div></body>"
+    rare = f"<body>{links}<div class='content'><p>Teaser</p></div>{links}<div class='story'><p>{text}</p></div></body>"
+    rows = [(i, host, common if i % 10 else rare) for i, host in enumerate(["http://a.b/"] * 20 + [None] * 20)]
+    found = pages.extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()
+    assert len(found) == 40 and all(r.text == text.strip() for r in found)
+
+
 def test_scores(spark, docs, empty):
     found = mixing.score_texts(spark, docs, docs.where("lang = 'en'"), ["doc_id", "text"], frequent_words=20).collect()
     assert len(found) == docs.count()
