@@ -2,12 +2,17 @@
 
 Per language a suffix automaton of sample text recognises every substring of the sample. A text is
 read from left to right as few phrases as possible, each the longest stretch the sample contains.
-A phrase costs the logarithm of the sample's length (what naming its place takes); the language in
-which the text costs least wins.
+A phrase costs the logarithms of the sample's length (what naming its place takes) and of the number of
+symbols (what naming the one that ends it takes); the language in which the text costs least wins.
+
+The commonest letters are symbols of their own. Every other letter is spelled with three symbols, so
+all letters of all scripts stay apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +26,11 @@ UNDETERMINED = "und"
 #: Characters parsed by one lane; phrases end at a lane's end.
 LANE = 256
 
+#: Symbols: the gap between words, the commonest letters, the digits that spell other letters, and the filling behind a text.
+COMMON, DIGITS = 62, 64
+WIDTH = COMMON + DIGITS + 2
+SPELLED = 255  # marks letters that are not common, until they are spelled
+
 
 def labelled_sample(docs: DataFrame, text: str, lang: str, pieces: int, piece_chars: int, max_languages: int) -> list:
     """(language, sample text) for the most frequent languages.
@@ -75,68 +85,108 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def letters_and_gaps() -> np.ndarray:
-    """1 for every code point that is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000)
+def symbol_table(common: list[int]) -> np.ndarray:
+    """Symbol of every code point: 0 for what is no letter."""
+    table = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000) * np.uint8(SPELLED)
+    table[common] = np.arange(1, len(common) + 1)
+    return table
+
+
+def as_symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all lower-cased texts with one gap between words, and where each text begins (and the last ends)."""
+    lowered = [t.lower() + "\n" for t in texts]
+    points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = table[points]
+    wanted = np.concatenate(([codes[0] > 0], (codes[1:] > 0) | (codes[:-1] > 0)))
+    bounds = np.concatenate(([0], np.cumsum(wanted)[np.cumsum([len(t) for t in lowered]) - 1]))
+    codes = codes[wanted]
+    spelled = codes == SPELLED
+    if spelled.any():
+        sizes = np.where(spelled, 3, 1)
+        ends = np.cumsum(sizes)
+        letters, last = points[wanted][spelled], ends[spelled] - 1
+        codes, bounds = np.repeat(codes, sizes), np.concatenate(([0], ends))[bounds]
+        for back in range(3):
+            codes[last - back] = COMMON + 1 + (letters >> 6 * back) % DIGITS
+    return codes, bounds
+
+
+class Automaton:
+    """A sample's suffix automaton as a list of moves, which takes little room, and as a table, which is fast."""
+
+    def __init__(self, symbols: list[int]):
+        moves = suffix_automaton(symbols)
+        self.states = len(moves)
+        self.cells = np.array([state * WIDTH + symbol for state, out in enumerate(moves) for symbol in out], np.int32)
+        self.targets = np.array([target for out in moves for target in out.values()], np.int32)
+        self.phrase_bits = np.log2(max(2, len(symbols))) + np.log2(WIDTH)
+
+    def fill(self, table: np.ndarray, first: int) -> None:
+        """Write the rows of all states, the first of which is number `first`. A cell holds twice the place of
+        the next state's row, and 1 more if a phrase ends."""
+        restart = np.zeros(WIDTH, np.int32)
+        begin = self.cells < WIDTH
+        restart[self.cells[begin]] = self.targets[begin]
+        table[:] = (restart + first) * WIDTH * 2 + 1
+        table.reshape(-1)[self.cells] = (self.targets + first) * WIDTH * 2
+        table[:, -1] = (np.arange(self.states) + first) * WIDTH * 2
 
 
 class LanguageModel:
-    """Automata of all languages in one table, so that many texts are parsed in step."""
-
-    def __init__(self, samples: list[tuple[str, str]], alphabet: int = 62):
-        samples = [(name, codes) for name, s in samples if (codes := self.gaps_joined(s.lower()))]
-        self.names = [name for name, _ in samples]
-        seen, times = np.unique(np.concatenate([np.frombuffer("".join(s for _, s in samples).encode("utf-32-le"), np.uint32), [32]]), return_counts=True)
-        kept = [int(c) for _, c in sorted(zip(-times, seen)) if c != 32][:alphabet]
-        self.symbol_of = {32: 0} | {c: i + 1 for i, c in enumerate(kept)}
-        self.width = len(kept) + 3  # with the gap, letters of no sample, and the filling behind a text
-        tables, self.roots, at = [], [], 0
-        for _, sample in samples:
-            moves = suffix_automaton([self.symbol_of.get(ord(c), len(kept) + 1) for c in sample])
-            restart = np.array([moves[0].get(s, 0) for s in range(self.width)])
-            table = np.tile((restart + at) * self.width * 2 + 1, (len(moves), 1))
-            for state, out in enumerate(moves):
-                for symbol, target in out.items():
-                    table[state, symbol] = (target + at) * self.width * 2
-            table[:, -1] = (np.arange(len(moves)) + at) * self.width * 2
-            tables.append(table.astype(np.int32))
-            self.roots.append(at * self.width * 2)
-            at += len(moves)
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-        self.phrase_bits = np.log2([max(2, len(s)) for _, s in samples])
-
-    @staticmethod
-    def gaps_joined(text: str) -> str:
-        return " ".join("".join(c if c.isalpha() else " " for c in text).split())
-
-    def symbols(self) -> np.ndarray:
-        """Symbol of every code point: 0 for what is no letter."""
-        table = letters_and_gaps() * np.uint8(self.width - 2)
-        for point, symbol in self.symbol_of.items():
-            table[point] = symbol
-        return table
-
-    def costs(self, texts: list[str], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Letters of each text, and bits by language and text."""
-        lowered = [t.lower() + "\n" for t in texts]
-        codes = symbols[np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)]
-        ends = np.cumsum([len(t) for t in lowered])
-        wanted = np.concatenate(([codes[0] > 0], (codes[1:] > 0) | (codes[:-1] > 0)))  # one gap between words
-        bounds = np.concatenate(([0], np.cumsum(wanted)[ends - 1]))
-        codes = codes[wanted]
-        letters = np.diff(np.concatenate(([0], np.cumsum(codes > 0)))[bounds])
-        lanes = -(-np.diff(bounds) // LANE)
-        owner = np.repeat(np.arange(len(texts)), lanes)
-        begin = bounds[owner] + ranges(np.zeros(len(texts), np.int64), lanes) * LANE
-        at = begin[None, :] + np.arange(LANE)[:, None]
-        steps = np.where(at < bounds[owner + 1], np.append(codes, 0)[np.minimum(at, len(codes))], self.width - 1).astype(np.int32)
-        state = np.repeat(np.array(self.roots, np.int32)[:, None], len(owner), axis=1)
-        phrases = np.ones(state.shape, np.int32)
-        for step in steps:
-            state = self.table[(state >> 1) + step]
-            phrases += state & 1
-        bits = np.stack([np.bincount(owner, p, len(texts)) * b for p, b in zip(phrases, self.phrase_bits)])
-        return letters, bits
+    """Automata of all languages, several of them in one table, so that many texts are parsed in step.
+
+    A table has at most `most_states` states, or one language; with more languages the tables are made in turn.
+    """
+
+    def __init__(self, samples: list[tuple[str, str]], most_states: int = 1 << 19):
+        points, times = np.unique(np.frombuffer("".join(s.lower() for _, s in samples).encode("utf-32-le"), np.uint32), return_counts=True)
+        self.common = [int(c) for _, c in sorted(zip(-times, points)) if chr(c).isalpha()][:COMMON]
+        table = symbol_table(self.common)
+        self.names, self.blocks, held = [], [], 0
+        for name, sample in samples:
+            symbols = as_symbols([sample], table)[0]
+            if not symbols.any():
+                continue
+            automaton = Automaton(symbols.tolist())
+            held += automaton.states
+            if not self.blocks or held > most_states:
+                self.blocks.append([])
+                held = automaton.states
+            self.names.append(name)
+            self.blocks[-1].append(automaton)
+
+    def tables(self) -> Iterator[tuple[list[Automaton], np.ndarray, np.ndarray]]:
+        """For each block its automata, the places of their first rows, and their table."""
+        for block in self.blocks:
+            firsts = np.cumsum([0, *(a.states for a in block)])
+            table = np.empty((firsts[-1], WIDTH), np.int32)
+            for automaton, first in zip(block, firsts):
+                automaton.fill(table[first:first + automaton.states], first)
+            yield block, (firsts[:-1] * WIDTH * 2).astype(np.int32), table.ravel()
+
+    def parser(self) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives the letters of each text, and bits by language and text."""
+        symbols = symbol_table(self.common)
+        held = list(self.tables()) if len(self.blocks) == 1 else None
+
+        def costs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            codes, bounds = as_symbols(texts, symbols)
+            letters = np.diff(np.concatenate(([0], np.cumsum(codes > 0)))[bounds])
+            lanes = -(-np.diff(bounds) // LANE)
+            owner = np.repeat(np.arange(len(texts)), lanes)
+            begin = bounds[owner] + ranges(np.zeros(len(texts), np.int64), lanes) * LANE
+            at = begin[None, :] + np.arange(LANE)[:, None]
+            steps = np.where(at < bounds[owner + 1], np.append(codes, 0)[np.minimum(at, len(codes))], WIDTH - 1).astype(np.int32)
+            bits = []
+            for block, roots, table in held or self.tables():
+                state = np.repeat(roots[:, None], len(owner), axis=1)
+                phrases = np.ones(state.shape, np.int32)
+                for step in steps:
+                    state = table[(state >> 1) + step]
+                    phrases += state & 1
+                bits += [np.bincount(owner, p, len(texts)) * a.phrase_bits for p, a in zip(phrases, block)]
+            return letters, np.stack(bits)
+        return costs
 
 
 def identify_languages(docs: DataFrame, training: DataFrame, keep: list[str], *, text: str = "text",
@@ -151,13 +201,13 @@ def identify_languages(docs: DataFrame, training: DataFrame, keep: list[str], *,
     model = LanguageModel(labelled_sample(training, text, lang, pieces, piece_chars, max_languages))
 
     def start():
-        symbols = model.symbols()
+        costs = model.parser()
         names = np.array([*model.names, UNDETERMINED], dtype=object)
 
         def work(texts: pa.Array) -> list:
             if not model.names:
                 return [[UNDETERMINED] * len(texts), [0.0] * len(texts)]
-            letters, bits = model.costs([t or "" for t in texts.to_pylist()], symbols)
+            letters, bits = costs([t or "" for t in texts.to_pylist()])
             best = np.where(letters > 0, bits.argmin(axis=0), -1)
             low = np.sort(np.concatenate([bits, np.full((1, len(texts)), np.inf)]), axis=0)
             with np.errstate(invalid="ignore"):

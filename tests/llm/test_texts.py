@@ -80,6 +80,23 @@ def test_languages(docs, empty):
     assert language.identify_languages(empty, docs, ["doc_id"]).count() == 0
 
 
+def test_languages_of_many_scripts():
+    """Made-up words in random order; the letters of the rarer scripts are far from the commonest of all samples."""
+    pick = random.Random(3)
+
+    def words(first, letters, count=60):
+        return ["".join(chr(first + pick.randrange(letters)) for _ in range(pick.randint(2, 5))) for _ in range(count)]
+    scripts = {"latin": words(0x61, 26), "cyrillic": words(0x430, 32), "greek": words(0x3B1, 17), "han": words(0x4E00, 900), "other han": words(0x5E00, 900),
+               "hangul": words(0xAC00, 900), "kana": words(0x3042, 60), "arabic": words(0x628, 18), "hebrew": words(0x5D0, 27)}
+    samples = [(name, " ".join(pick.choices(own, k=3000 if name in ("latin", "cyrillic", "greek") else 300))) for name, own in scripts.items()]
+    texts = [" ".join(pick.choices(own, k=20)) for own in scripts.values()]
+    for most_states in (1 << 19, 1):
+        model = language.LanguageModel(samples, most_states)
+        letters, bits = model.parser()(texts)
+        assert [model.names[i] for i in bits.argmin(axis=0)] == list(scripts)
+        assert letters.all()
+
+
 def test_automaton_reads_exactly_the_substrings():
     text = [1, 2, 2, 1, 2, 3, 2, 2, 1]
     moves = language.suffix_automaton(text)
