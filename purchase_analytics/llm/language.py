@@ -11,6 +11,7 @@ all letters of all scripts stay apart.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,27 +33,29 @@ WIDTH = COMMON + DIGITS + 2
 SPELLED = 255  # marks letters that are not common, until they are spelled
 
 
-def labelled_sample(docs: DataFrame, text: str, lang: str, pieces: int, piece_chars: int, max_languages: int) -> list:
-    """(language, sample text) for the most frequent languages.
+def labelled_sample(docs: DataFrame, text: str, lang: str, pieces: int, piece_chars: int) -> list:
+    """(language, sample text) for every language, the most frequent first.
 
-    A sample has at most `pieces` pieces of at most `piece_chars` characters, picked by a hash of
-    the texts, so that copies and the order of rows do not matter.
+    A sample has at most `pieces` pieces of at most `piece_chars` characters. Texts and the places of the
+    pieces in them are picked by hashes of the texts, so that copies, the order of rows and what many
+    texts begin with do not matter.
     """
     labelled = docs.select(column(lang).alias("lang"), column(text).alias("text")).where("lang is not null and text is not null")
     digest = F.xxhash64("text")
     picked = (labelled.groupBy("lang", F.pmod(digest, F.lit(pieces)).alias("piece"))
-              .agg(F.count("*").alias("rows"), F.min(digest).alias("digest"))
-              .groupBy("lang").agg(F.sum("rows").alias("rows"), F.collect_list("digest").alias("digests"))
-              .orderBy(F.desc("rows"), "lang").limit(max_languages).collect())
-    chosen = {(r.lang, d) for r in picked for d in r.digests}
-    if not chosen:
+              .agg(F.count("*").alias("rows"), F.min(digest).alias("digest")).collect())
+    if not picked:
         return []
-    texts = (labelled.where(digest.isin(sorted({d for _, d in chosen})))
-             .groupBy("lang", digest.alias("digest")).agg(F.min(F.substring("text", 1, piece_chars)).alias("text")).collect())
-    held: dict[str, list[str]] = {r.lang: [] for r in picked}
+    rows: Counter = Counter()
+    for r in picked:
+        rows[r.lang] += r.rows
+    chosen = docs.sparkSession.createDataFrame([(r.lang, r.digest) for r in picked], "lang string, digest long")
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1) + 1
+    texts = (labelled.withColumn("digest", digest).join(F.broadcast(chosen), ["lang", "digest"])
+             .groupBy("lang", "digest").agg(F.min(F.substring("text", place.cast("int"), F.lit(piece_chars))).alias("text")).collect())
+    held: dict[str, list[str]] = {name: [] for name in sorted(rows, key=lambda name: (-rows[name], name))}
     for r in sorted(texts, key=lambda r: (r.lang, r.digest)):
-        if (r.lang, r.digest) in chosen:
-            held[r.lang].append(r.text)
+        held[r.lang].append(r.text)
     return [(name, "\n".join(own)) for name, own in held.items()]
 
 
@@ -190,15 +193,15 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, training: DataFrame, keep: list[str], *, text: str = "text",
-                       lang: str = "lang", pieces: int = 64, piece_chars: int = 400, max_languages: int = 64) -> DataFrame:
+                       lang: str = "lang", pieces: int = 64, piece_chars: int = 400) -> DataFrame:
     """The `keep` columns of every document with lang_pred and score.
 
     The languages and their samples come from `training`, bounded by `pieces` times `piece_chars`
-    characters for each of `max_languages`. Whole texts are parsed. Score is 1 less the cost in the
+    characters for each language. Whole texts are parsed. Score is 1 less the cost in the
     best language over that in the next (0: no difference). Null texts, texts without a letter, and
     all texts if nothing is labelled get `und` with score 0; ties go to the more frequent language.
     """
-    model = LanguageModel(labelled_sample(training, text, lang, pieces, piece_chars, max_languages))
+    model = LanguageModel(labelled_sample(training, text, lang, pieces, piece_chars))
 
     def start():
         costs = model.parser()

@@ -97,6 +97,20 @@ def test_languages_of_many_scripts():
         assert letters.all()
 
 
+def test_every_labelled_language_is_learned(spark):
+    """Eighty made-up languages, each with its own words from one of two scripts; all texts begin with the same long header."""
+    pick = random.Random(4)
+    header = "all texts of this source begin with these words " * 10
+    rows = []
+    for number in range(80):
+        first, letters = ((0x61, 26), (0x4E00, 900))[number % 2]
+        words = ["".join(chr(first + pick.randrange(letters)) for _ in range(pick.randint(3, 6))) for _ in range(40)]
+        rows += [(f"language {number}", header + " ".join(pick.choices(words, k=400)), " ".join(pick.choices(words, k=30))) for _ in range(4)]
+    training = spark.createDataFrame(rows, "lang string, text string, other string")
+    found = language.identify_languages(training.selectExpr("lang", "other as text"), training, ["lang"]).collect()
+    assert len(found) == 320 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_automaton_reads_exactly_the_substrings():
     text = [1, 2, 2, 1, 2, 3, 2, 2, 1]
     moves = language.suffix_automaton(text)
