@@ -47,17 +47,38 @@ PATH_RULES = (
     PathRule("com", "/de/", "block"),
 )
 
-#: Gambling, pills, adult content, spam and trackers, as host names spell them.
-PATTERN_RULES = (
-    PatternRule(r"^([^/]*\.)?casino-[^/]*", ("casino",)),
-    PatternRule(r"^([^/]*\.)?(free|online)-bets\b", ("bets",)),
-    PatternRule(r"^([^/]*\.)?cheap-pills\b", ("cheap", "pills")),
-    PatternRule(r"^([^/]*\.)?adult-[^/]*", ("adult",)),
-    PatternRule(r"^([^/]*\.)?spam-farm\b", ("spam", "farm")),
-    PatternRule(r"^([^/]*\.)?ads-track\b", ("ads", "track")),
-)
-
-WORD = r"[a-z0-9]+"
+#: For each kind of unwanted page, words that name it by themselves.
+UNWANTED_WORDS = {
+    "gambling": "baccarat bets betting blackjack bookmaker bookmakers casino casinos gambling jackpot jackpots poker roulette sportsbook sportsbooks",
+    "pills": "cialis kamagra levitra tramadol viagra xanax",
+    "adult": "camgirl camgirls escorts hentai milf porn porno pornstar pornstars xxx",
+    "spam": "backlinks linkfarm",
+    "trackers": "adclick adserver adservers doubleclick",
+}
+#: For each kind, words that name it only where one of the first group stands before one of the second.
+UNWANTED_PAIRS = {
+    "gambling": [("best free live mega online royal top vip win", "bet bets betting bingo casino casinos jackpot poker roulette slot slots"),
+                 ("bet bingo casino poker slot slots", "bonus club games machine machines online royal win")],
+    "pills": [("buy cheap discount generic order", "cialis drugs medication meds pharmacy pill pills viagra")],
+    "adult": [("adult sex", "cam cams chat content dating film films movies shop tube video videos x"), ("free hot live", "porn sex")],
+    "spam": [("link spam", "farm farms"), ("buy cheap free", "backlinks followers likes"), ("payday", "loan loans"), ("easy fast free", "cash money")],
+    "trackers": [("ad ads click clicks pixel", "track tracker trackers tracking"), ("ad ads", "click clicks server servers")],
+}
+
+
+def unwanted_patterns() -> tuple[PatternRule, ...]:
+    """Rules for the unwanted words anywhere in host or path, digits beside them or not, and for the pairs, joined or apart."""
+    pairs = [(a, b) for kind in UNWANTED_PAIRS.values() for firsts, seconds in kind for a in firsts.split() for b in seconds.split()]
+    words = {w for kind in UNWANTED_WORDS.values() for w in kind.split()} | {a + b for a, b in pairs}
+    return (*(PatternRule(rf"(?<![a-z]){w}(?![a-z])", (w,)) for w in sorted(words)),
+            *(PatternRule(rf"(?<![a-z]){a}[-_.+0-9]+{b}(?![a-z])", (a, b)) for a, b in pairs),
+            PatternRule(r"^([^/]*\.)?adult-[^/]*", ("adult",)))
+
+
+PATTERN_RULES = unwanted_patterns()
+
+#: Words are taken with the digits beside them and without.
+WORDS = (r"[a-z0-9]+", r"[a-z]+")
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -76,10 +97,10 @@ class RuleIndex:
         self.by_host: dict[str, list[PathRule]] = {}
         for rule in sorted(path_rules, key=lambda r: -len(r.name)):
             self.by_host.setdefault(rule.host, []).append(rule)
-        self.by_word: dict[str, list[re.Pattern]] = {}
+        self.by_word: dict[str, list[str]] = {}
         for rule in pattern_rules:
             rarest = min(rule.words, key=lambda w: (urls_with.get(w, 0), w))
-            self.by_word.setdefault(rarest, []).append(re.compile(rule.pattern))
+            self.by_word.setdefault(rarest, []).append(rule.pattern)
 
     def judge(self, host: str, path: str) -> tuple[str | None, str]:
         """Name of the path rule that decides, if any, and the verdict."""
@@ -89,7 +110,7 @@ class RuleIndex:
             rule = max(fitting, key=lambda r: len(r.name))
             return rule.name, rule.verdict
         url = host + path.lower()
-        hit = any(p.search(url) for w in set(re.findall(WORD, url)) for p in self.by_word.get(w, ()))
+        hit = any(re.search(p, url) for w in {w for form in WORDS for w in re.findall(form, url)} for p in self.by_word.get(w, ()))
         return None, "block" if hit else "allow"
 
 
@@ -104,8 +125,9 @@ def judge_urls(pages: DataFrame, keep: list[str], *, url: str = "url", path_rule
     keep = [c for c in keep if c.lower() not in {"host", "path", "rule", "verdict"}]
     split = pages.withColumn("url", column(url)).select(*(column(c) for c in keep), host.alias("host"), path.alias("path"))
     literals = sorted({w for r in pattern_rules for w in r.words})
-    words = F.array_intersect(F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(f"({WORD})")), F.array(*map(F.lit, literals)))
-    index = RuleIndex(path_rules, pattern_rules, dict(split.select(F.explode(words).alias("word")).groupBy("word").count().collect()))
+    words = F.array_union(*(F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(f"({form})")) for form in WORDS))
+    urls_with = split.select(F.explode(words).alias("word")).where(F.col("word").isin(literals)).groupBy("word").count()
+    index = RuleIndex(path_rules, pattern_rules, dict(urls_with.collect()))
 
     def start():
         def work(hosts: pa.Array, paths: pa.Array) -> list:

@@ -270,6 +270,15 @@ def test_urls(spark):
     assert (judged[1].host, judged[1].path, judged[5].path, judged[3].host) == ("blog.example.org", "/es/1", "", "")
 
 
+def test_unwanted_urls(spark):
+    """Made-up URLs: unwanted words in any place and spelling, and wanted pages with similar words."""
+    unwanted = ["casino.example.net", "best-casino.example.net", "bets.example.net", "onlinecasino777.net", "a.net/play/Poker-online", "a.net/x/buy_cheap_meds.html",
+                "viagra24.net", "freeporn.net", "a.net/sex-chat/1", "linkfarm.net", "a.net/payday-loans", "pixel.tracking.a.net", "adserver2.a.net"]
+    wanted = ["alphabets.net", "a.net/adult/education", "essex.net/chat", "a.net/farm/track", "a.net/time-slots", "spam.a.net/filter", "a.net/pills", "specialist.net"]
+    pages = spark.createDataFrame([(u, f"https://{u}") for u in unwanted + wanted], "name string, url string")
+    assert {r.name for r in urls.judge_urls(pages, ["name"]).collect() if r.verdict == "block"} == set(unwanted)
+
+
 def test_pages(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><div class='menu'><a href=/>Home</a></div>{}<div class='content12'>"
             "<h1>Head &amp; line</h1><p>First  <b>part</b>\nof text<p>Second &lt;part&gt;<script>var t='</p>';</script><ul><li>one<li>two</ul>"
