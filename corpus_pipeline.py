@@ -17,7 +17,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return language.drop_undetermined(docs)
+    return language.drop_misplaced(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

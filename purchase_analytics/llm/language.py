@@ -12,7 +12,7 @@ all letters of all scripts stay apart.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,13 @@ UNDETERMINED = "und"
 #: Characters parsed by one lane; phrases end at a lane's end.
 LANE = 256
 
+#: Bytes of text parsed at once, which need about 40 times as much memory for four languages.
+PART_BYTES = 1 << 19
+
 #: Symbols: the gap between words, the commonest letters, the digits that spell other letters, and the filling behind a text.
 COMMON, DIGITS = 62, 64
 WIDTH = COMMON + DIGITS + 2
+FILLING = WIDTH - 1
 SPELLED = 255  # marks letters that are not common, until they are spelled
 
 
@@ -114,63 +118,66 @@ def as_symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndar
     return codes, bounds
 
 
-class Automaton:
-    """A sample's suffix automaton as a list of moves, which takes little room, and as a table, which is fast."""
-
-    def __init__(self, symbols: list[int]):
-        moves = suffix_automaton(symbols)
-        self.states = len(moves)
-        self.cells = np.array([state * WIDTH + symbol for state, out in enumerate(moves) for symbol in out], np.int32)
-        self.targets = np.array([target for out in moves for target in out.values()], np.int32)
-        self.phrase_bits = np.log2(max(2, len(symbols))) + np.log2(WIDTH)
+def packed(moves: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An automaton's moves in rows that overlap: where each state's row begins, and of every cell the state that
+    owns it and the one it leads to, both as beginnings of rows. A state's move with a symbol stands in that cell of its row.
 
-    def fill(self, table: np.ndarray, first: int) -> None:
-        """Write the rows of all states, the first of which is number `first`. A cell holds twice the place of
-        the next state's row, and 1 more if a phrase ends."""
-        restart = np.zeros(WIDTH, np.int32)
-        begin = self.cells < WIDTH
-        restart[self.cells[begin]] = self.targets[begin]
-        table[:] = (restart + first) * WIDTH * 2 + 1
-        table.reshape(-1)[self.cells] = (self.targets + first) * WIDTH * 2
-        table[:, -1] = (np.arange(self.states) + first) * WIDTH * 2
+    Most states have one move, so this takes little more than a cell for each move. Rows with many moves are laid first.
+    """
+    taken, used = bytearray(WIDTH), bytearray(WIDTH)
+    begins, laid = [0] * len(moves), {}
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        symbols = sorted(moves[state]) or [0]
+        cell = laid.get(len(symbols), 0)
+        while True:
+            if cell + WIDTH * 2 > len(taken):
+                taken.extend(bytes(len(taken)))
+                used.extend(bytes(len(used)))
+            begin = cell - symbols[0]
+            if begin >= 0 and not used[begin] and not any(taken[begin + s] for s in symbols):
+                break
+            cell = taken.find(0, cell + 1)
+        begins[state], laid[len(symbols)], used[begin] = begin, cell, 1
+        for s in moves[state]:
+            taken[begin + s] = 1
+    begins = np.array(begins, np.int32)
+    owner, target = np.full((2, begins.max() + WIDTH), -1, np.int32)
+    for begin, out in zip(begins.tolist(), moves):
+        for symbol, other in out.items():
+            owner[begin + symbol], target[begin + symbol] = begin, begins[other]
+    return begins, owner, target
 
 
 class LanguageModel:
-    """Automata of all languages, several of them in one table, so that many texts are parsed in step.
-
-    A table has at most `most_states` states, or one language; with more languages the tables are made in turn.
-    """
+    """The automata of all languages in one table, so that many texts are parsed in step against all of them."""
 
-    def __init__(self, samples: list[tuple[str, str]], most_states: int = 1 << 19):
+    def __init__(self, samples: list[tuple[str, str]]):
         points, times = np.unique(np.frombuffer("".join(s.lower() for _, s in samples).encode("utf-32-le"), np.uint32), return_counts=True)
         self.common = [int(c) for _, c in sorted(zip(-times, points)) if chr(c).isalpha()][:COMMON]
         table = symbol_table(self.common)
-        self.names, self.blocks, held = [], [], 0
+        self.names, phrase_bits, restarts, owners, targets, held = [], [], [], [], [], 0
         for name, sample in samples:
             symbols = as_symbols([sample], table)[0]
             if not symbols.any():
                 continue
-            automaton = Automaton(symbols.tolist())
-            held += automaton.states
-            if not self.blocks or held > most_states:
-                self.blocks.append([])
-                held = automaton.states
+            moves = suffix_automaton(symbols.tolist())
+            begins, owner, target = packed(moves)
+            restart = np.full(WIDTH, begins[0] + held, np.int32)
+            restart[list(moves[0])] = begins[list(moves[0].values())] + held
             self.names.append(name)
-            self.blocks[-1].append(automaton)
-
-    def tables(self) -> Iterator[tuple[list[Automaton], np.ndarray, np.ndarray]]:
-        """For each block its automata, the places of their first rows, and their table."""
-        for block in self.blocks:
-            firsts = np.cumsum([0, *(a.states for a in block)])
-            table = np.empty((firsts[-1], WIDTH), np.int32)
-            for automaton, first in zip(block, firsts):
-                automaton.fill(table[first:first + automaton.states], first)
-            yield block, (firsts[:-1] * WIDTH * 2).astype(np.int32), table.ravel()
+            phrase_bits.append(np.log2(max(2, len(symbols))) + np.log2(WIDTH))
+            restarts.append(restart)
+            owners.append(np.where(owner < 0, -1, owner + held))
+            targets.append(target + held)
+            held += len(owner)
+        self.phrase_bits = np.array(phrase_bits)
+        if self.names:
+            self.restarts, self.owners, self.targets = np.stack(restarts), np.concatenate(owners).astype(np.int32), np.concatenate(targets).astype(np.int32)
+            self.roots = np.array([restart[FILLING] for restart in restarts], np.int32)
 
     def parser(self) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
         """A function that gives the letters of each text, and bits by language and text."""
         symbols = symbol_table(self.common)
-        held = list(self.tables()) if len(self.blocks) == 1 else None
 
         def costs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             codes, bounds = as_symbols(texts, symbols)
@@ -179,16 +186,15 @@ class LanguageModel:
             owner = np.repeat(np.arange(len(texts)), lanes)
             begin = bounds[owner] + ranges(np.zeros(len(texts), np.int64), lanes) * LANE
             at = begin[None, :] + np.arange(LANE)[:, None]
-            steps = np.where(at < bounds[owner + 1], np.append(codes, 0)[np.minimum(at, len(codes))], WIDTH - 1).astype(np.int32)
-            bits = []
-            for block, roots, table in held or self.tables():
-                state = np.repeat(roots[:, None], len(owner), axis=1)
-                phrases = np.ones(state.shape, np.int32)
-                for step in steps:
-                    state = table[(state >> 1) + step]
-                    phrases += state & 1
-                bits += [np.bincount(owner, p, len(texts)) * a.phrase_bits for p, a in zip(phrases, block)]
-            return letters, np.stack(bits)
+            steps = np.where(at < bounds[owner + 1], np.append(codes, 0)[np.minimum(at, len(codes))], FILLING).astype(np.int32)
+            state = np.repeat(self.roots[:, None], len(owner), axis=1)
+            phrases = np.ones(state.shape, np.int32)
+            for step in steps:
+                cell = state + step
+                ends = self.owners[cell] != state
+                state = np.where(ends, self.restarts[:, step], self.targets[cell])
+                phrases += ends & (step != FILLING)
+            return letters, np.stack([np.bincount(owner, p, len(texts)) for p in phrases]) * self.phrase_bits[:, None]
         return costs
 
 
@@ -218,7 +224,7 @@ def identify_languages(docs: DataFrame, training: DataFrame, keep: list[str], *,
             return [pa.array(names[best], pa.string()), score]
         return work
 
-    return compute_columns(docs, [text], keep, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], start, 3 << 20)
+    return compute_columns(docs, [text], keep, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], start, PART_BYTES)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -233,8 +239,13 @@ def run_identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a language, columns and texts as they are."""
+def drop_misplaced(docs: DataFrame, *, least_score: float = 0.2, least_chars: int = 200) -> DataFrame:
+    """The documents without those whose text has no language or clearly another one than their label says.
+
+    A text of `least_chars` characters or more tells its language clearly if its score is at least `least_score`.
+    Null and empty texts go, texts without a label stay, and repeated rows are all kept or all dropped.
+    """
     own = set_aside(docs)
     found = identify_languages(own, own.where(~is_held_out(F.col("doc_id"))), own.columns)
-    return restore(found.where(F.col("lang_pred") != UNDETERMINED), docs)
+    misplaced = (F.col("lang") != F.col("lang_pred")) & (F.col("score") >= least_score) & (F.length("text") >= least_chars)
+    return restore(found.where((F.col("lang_pred") != UNDETERMINED) & ~F.coalesce(misplaced, F.lit(False))), docs)

@@ -80,6 +80,15 @@ def test_languages(docs, empty):
     assert language.identify_languages(empty, docs, ["doc_id"]).count() == 0
 
 
+def test_texts_in_another_language_than_their_label_go(spark, docs, empty):
+    wrong = docs.where("doc_id = 3").selectExpr("doc_id + 100 as doc_id", "repeat(text, 4) as text", "'de' as lang", "source", "n_chars", "shard", "print")
+    short = wrong.selectExpr("doc_id + 100", "substr(text, 1, 100)", "lang", "source", "n_chars", "shard", "print")
+    kept = language.drop_misplaced(docs.unionAll(docs).unionAll(wrong).unionAll(short))
+    letters = [r.doc_id for r in docs.collect() if re.search("[a-z]", r.text or "")]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted([i or 0 for i in letters * 2] + [203])
+    assert language.drop_misplaced(empty).count() == 0
+
+
 def test_languages_of_many_scripts():
     """Made-up words in random order; the letters of the rarer scripts are far from the commonest of all samples."""
     pick = random.Random(3)
@@ -90,11 +99,10 @@ def test_languages_of_many_scripts():
                "hangul": words(0xAC00, 900), "kana": words(0x3042, 60), "arabic": words(0x628, 18), "hebrew": words(0x5D0, 27)}
     samples = [(name, " ".join(pick.choices(own, k=3000 if name in ("latin", "cyrillic", "greek") else 300))) for name, own in scripts.items()]
     texts = [" ".join(pick.choices(own, k=20)) for own in scripts.values()]
-    for most_states in (1 << 19, 1):
-        model = language.LanguageModel(samples, most_states)
-        letters, bits = model.parser()(texts)
-        assert [model.names[i] for i in bits.argmin(axis=0)] == list(scripts)
-        assert letters.all()
+    model = language.LanguageModel(samples)
+    letters, bits = model.parser()(texts)
+    assert [model.names[i] for i in bits.argmin(axis=0)] == list(scripts)
+    assert letters.all()
 
 
 def test_every_labelled_language_is_learned(spark):
@@ -343,7 +351,7 @@ def test_stages_leave_columns_of_any_name_alone(spark, docs):
     named = docs.selectExpr("doc_id", "text", "lang", "'mine' as kept", "'mine' as spans", "'mine' as score", "'mine' as print")
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
     benchmark = spark.createDataFrame([(1, "own ending")], "item_id long, text string")
-    for left in (quality.drop_low_quality(named, labels), language.drop_undetermined(named), simhash.drop_near_duplicates(spark, named),
+    for left in (quality.drop_low_quality(named, labels), language.drop_misplaced(named), simhash.drop_near_duplicates(spark, named),
                  decontaminate.drop_contaminated(named, benchmark)):
         assert left.columns == named.columns
         rows = left.collect()
