@@ -7,6 +7,7 @@ have moved, and only their records move with them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +27,18 @@ def rebalance(shard_of: list[int], sizes: list[int], shards: int, tolerance: flo
     """Move slots out of shards that are above the mean by more than `tolerance`, largest slots first.
 
     A slot goes to the emptiest shard if that leaves the fuller of the two less full than before; so
-    every move brings the shards closer, and the passes end when none does. Other slots stay.
+    every move brings the shards closer, and the passes end when none does. Other slots stay, but for
+    those of shards that no longer exist, which are dealt out first.
     """
     shard_of, loads = list(shard_of), [0] * shards
+    for slot, shard in enumerate(shard_of):
+        if shard < shards:
+            loads[shard] += sizes[slot]
+    for slot in sorted((i for i, shard in enumerate(shard_of) if shard >= shards), key=sizes.__getitem__, reverse=True):
+        shard_of[slot] = min(range(shards), key=loads.__getitem__)
+        loads[shard_of[slot]] += sizes[slot]
     held: list[list[int]] = [[] for _ in range(shards)]
     for slot, shard in enumerate(shard_of):
-        loads[shard] += sizes[slot]
         held[shard].append(slot)
     most, moved = sum(sizes) / shards * (1 + tolerance), True
     while moved:
@@ -60,18 +67,21 @@ class SlotMap:
         rows = [(version, slot, shard) for slot, shard in enumerate(shard_of)]
         self.spark.createDataFrame(rows, MAP).coalesce(1).write.mode("append").parquet(self.path)
 
-    def create(self, shards: int) -> None:
-        """Version 0: the slots in turn."""
-        self.store(0, [slot % shards for slot in range(SLOTS)])
-
-    def latest(self) -> tuple[int, list[int]]:
-        rows = self.spark.read.schema(MAP).parquet(self.path)
+    def latest(self, shards: int) -> tuple[int, list[int]]:
+        """The newest version; a map that is not there yet begins with version 0, the slots in turn."""
+        try:
+            rows = self.spark.read.schema(MAP).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self.store(0, [slot % shards for slot in range(SLOTS)])
+            return self.latest(shards)
         version = rows.agg(F.max("version")).first()[0]
         return version, [r.shard for r in rows.where(F.col("version") == version).orderBy("slot").collect()]
 
     def rebalance(self, slot_bytes: DataFrame, shards: int, tolerance: float = 0.002) -> list[int]:
         """Store and return the next version, for (virtual_slot, bytes) as they are now."""
-        version, shard_of = self.latest()
+        version, shard_of = self.latest(shards)
         sizes = [0] * SLOTS
         for slot, size in slot_bytes.collect():
             sizes[slot] = size
@@ -85,16 +95,15 @@ def shard_records(spark: SparkSession, records: DataFrame, map_path: str, shards
                   size: str = "size", rows_in_part: int = 100_000) -> DataFrame:
     """Every record with its virtual_slot, its shard, and its place there (`slot`, from 0 without gaps).
 
-    A new map at `map_path` starts with the slots in turn and is rebalanced to the records' bytes.
+    The newest version of the map at `map_path` is rebalanced to the records' bytes, and to the number of
+    shards if that has changed; where there is no map, one is made that starts with the slots in turn.
     Virtual slots are counted off in parts of about `rows_in_part` rows, so no task sees a whole shard,
     however many records share an id. Null ids share a virtual slot; null sizes count as 0.
     """
     row = "row of the whole table"
     records = written(spark, records.withColumn("virtual_slot", slot_of(doc_id)).withColumn(row, F.monotonically_increasing_id()), "records")
     slots = written(spark, records.groupBy("virtual_slot").agg(F.coalesce(F.sum(size), F.lit(0)).alias("bytes"), F.count("*").alias("rows")), "slots")
-    slot_map = SlotMap(spark, map_path)
-    slot_map.create(shards)
-    shard_of = slot_map.rebalance(slots.select("virtual_slot", "bytes"), shards)
+    shard_of = SlotMap(spark, map_path).rebalance(slots.select("virtual_slot", "bytes"), shards)
     shard = F.element_at(F.array(*map(F.lit, shard_of)), F.col("virtual_slot") + 1)
     parts = (slots.agg(F.max("rows")).first()[0] or 0) // rows_in_part + 1
 

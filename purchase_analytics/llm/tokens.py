@@ -28,16 +28,18 @@ def tokenizer_file(name: str) -> str:
 class TextEncoder:
     """Encodes texts piece by piece and remembers pieces, so that each distinct one is tokenized once.
 
-    Strings of special tokens in a text are ordinary text.
+    The ids are those of the library for whole texts: strings of the tokenizer's added tokens get the ids of
+    these tokens, and what stands between them is encoded as a text of its own.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_pieces: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.pieces = Numbering(600_000)
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.pieces = Numbering(most_pieces)
         self.forget()
         # A word ends before the line feed's id, or, if line feeds have none, with an id that ends words.
         feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -69,9 +71,15 @@ class TextEncoder:
         self.ids = np.concatenate((self.ids, words[0], others[0]))
         self.starts, self.lengths = np.concatenate((self.starts, starts[back])), np.concatenate((self.lengths, lengths[back]))
 
+    def split(self, text: str) -> list[str]:
+        if self.added and self.added.search(text):
+            sections = self.added.split(text)  # every other one is an added token
+            return [piece for i, section in enumerate(sections) for piece in ([section] if i % 2 else PIECE.findall(section))]
+        return PIECE.findall(text) or [""]
+
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end_id` after each, and where each text begins (and the last ends)."""
-        pieces = [PIECE.findall(t) or [""] for t in texts]
+        pieces = [self.split(t) for t in texts]
         numbers, begins, fresh, anew = self.pieces.look_up(pieces)
         if anew:
             self.forget()

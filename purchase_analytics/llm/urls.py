@@ -71,8 +71,7 @@ def unwanted_patterns() -> tuple[PatternRule, ...]:
     pairs = [(a, b) for kind in UNWANTED_PAIRS.values() for firsts, seconds in kind for a in firsts.split() for b in seconds.split()]
     words = {w for kind in UNWANTED_WORDS.values() for w in kind.split()} | {a + b for a, b in pairs}
     return (*(PatternRule(rf"(?<![a-z]){w}(?![a-z])", (w,)) for w in sorted(words)),
-            *(PatternRule(rf"(?<![a-z]){a}[-_.+0-9]+{b}(?![a-z])", (a, b)) for a, b in pairs),
-            PatternRule(r"^([^/]*\.)?adult-[^/]*", ("adult",)))
+            *(PatternRule(rf"(?<![a-z]){a}[-_.+0-9]+{b}(?![a-z])", (a, b)) for a, b in pairs))
 
 
 PATTERN_RULES = unwanted_patterns()

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -81,11 +82,13 @@ def test_languages(docs, empty):
 
 
 def test_texts_in_another_language_than_their_label_go(spark, docs, empty):
-    wrong = docs.where("doc_id = 3").selectExpr("doc_id + 100 as doc_id", "repeat(text, 4) as text", "'de' as lang", "source", "n_chars", "shard", "print")
+    """The wrong label is on a document that is held out, so it is not learned."""
+    held_out = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 4 == 2)
+    wrong = docs.where("doc_id = 3").selectExpr(f"{held_out}L as doc_id", "repeat(text, 4) as text", "'de' as lang", "source", "n_chars", "shard", "print")
     short = wrong.selectExpr("doc_id + 100", "substr(text, 1, 100)", "lang", "source", "n_chars", "shard", "print")
     kept = language.drop_misplaced(docs.unionAll(docs).unionAll(wrong).unionAll(short))
     letters = [r.doc_id for r in docs.collect() if re.search("[a-z]", r.text or "")]
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted([i or 0 for i in letters * 2] + [203])
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted([i or 0 for i in letters * 2] + [held_out + 100])
     assert language.drop_misplaced(empty).count() == 0
 
 
@@ -192,10 +195,15 @@ def test_components_of_a_long_chain(spark):
     assert {r.root for r in connected_components(spark, edges).collect()} == {min(i * 37 % 211 for i in range(1, 201))}
 
 
-def plain_ids(text, name, end):
+@lru_cache
+def plain_tokenizer(name):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def plain_ids(text, name, end):
+    tokenizer = plain_tokenizer(name)
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
@@ -208,8 +216,8 @@ def test_pieces_encode_like_whole_texts(name):
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(20_000)]
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     ids, bounds = encoder.encode(texts, 2)
-    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    assert all(ids[a:b].tolist() == [*w.ids, 2] for a, b, w in zip(bounds, bounds[1:], whole))
+    whole = [plain_ids(t, name, 2).tolist() for t in texts]
+    assert all(ids[a:b].tolist() == w for a, b, w in zip(bounds, bounds[1:], whole))
 
 
 def test_packing(docs, empty):
@@ -259,6 +267,21 @@ def test_shards(spark, docs, empty):
     assert sharding.shard_records(spark, records.drop("shard").limit(0), new_work_dir(spark, "map"), 4).count() == 0
 
 
+def test_a_stored_map_is_edited(spark):
+    """Loads of changed data, of one more shard and of one less all start from where the slots are."""
+    records = spark.range(60_000).selectExpr("id as doc_id", "100 + id % 50 as size")
+    path, before = new_work_dir(spark, "map"), {}
+    for rows, shards, most_moved in ((records, 6, 1), (records, 6, 0), (records.where("doc_id % 10 > 0"), 6, 0.1), (records, 7, 0.25), (records, 5, 0.4)):
+        placed = sharding.shard_records(spark, rows, path, shards).collect()
+        loads = [sum(r.size for r in placed if r.shard == shard) for shard in range(shards)]
+        assert min(loads) > 0 and max(loads) <= sum(loads) / shards * 1.01
+        moved = sum(before.get(r.doc_id, r.shard) != r.shard for r in placed)
+        assert moved <= most_moved * len(placed)
+        before = {r.doc_id: r.shard for r in placed}
+    versions = [r.version for r in spark.read.parquet(path).groupBy("version").count().where(f"count = {sharding.SLOTS}").collect()]
+    assert sorted(versions) == list(range(len(versions)))
+
+
 def test_rebalancing_moves_few_slots():
     sizes = [100 + i % 7 for i in range(400)]
     even = sharding.rebalance([i % 4 for i in range(400)], sizes, 4, 0.01)
@@ -282,7 +305,8 @@ def test_unwanted_urls(spark):
     """Made-up URLs: unwanted words in any place and spelling, and wanted pages with similar words."""
     unwanted = ["casino.example.net", "best-casino.example.net", "bets.example.net", "onlinecasino777.net", "a.net/play/Poker-online", "a.net/x/buy_cheap_meds.html",
                 "viagra24.net", "freeporn.net", "a.net/sex-chat/1", "linkfarm.net", "a.net/payday-loans", "pixel.tracking.a.net", "adserver2.a.net"]
-    wanted = ["alphabets.net", "a.net/adult/education", "essex.net/chat", "a.net/farm/track", "a.net/time-slots", "spam.a.net/filter", "a.net/pills", "specialist.net"]
+    wanted = ["alphabets.net", "a.net/adult/education", "essex.net/chat", "a.net/farm/track", "a.net/time-slots", "spam.a.net/filter", "a.net/pills", "specialist.net",
+              "adult-education.net", "www.adult-learning-centre.net"]
     pages = spark.createDataFrame([(u, f"https://{u}") for u in unwanted + wanted], "name string, url string")
     assert {r.name for r in urls.judge_urls(pages, ["name"]).collect() if r.verdict == "block"} == set(unwanted)
 
@@ -347,6 +371,15 @@ def test_scores(spark, docs, empty):
     assert mixing.score_texts(spark, docs, empty, ["doc_id"]).where("n_known > 0").count() == 0
 
 
+def test_scores_of_long_words_are_finite(spark, docs, empty):
+    """Made-up texts: a long address, a sentence in a script without spaces, and one very long word."""
+    texts = [f"see https://example.org/{'abcdefghij/' * 14}", "这是一个没有空格的长句子" * 12, "x7" * 50_000]
+    rows = spark.createDataFrame([(LONG + t, len(t.encode())) for t in texts], "text string, extra long")
+    for training in (docs, empty):
+        found = mixing.score_texts(spark, rows, training, ["extra"]).collect()
+        assert len(found) == 3 and all(np.isfinite(r.score) and r.score < -0.01 * r.extra for r in found)
+
+
 def test_stages_leave_columns_of_any_name_alone(spark, docs):
     named = docs.selectExpr("doc_id", "text", "lang", "'mine' as kept", "'mine' as spans", "'mine' as score", "'mine' as print")
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
