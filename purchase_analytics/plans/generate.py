@@ -110,7 +110,7 @@ def _length(seed: int, purpose: str, row_id: Column, bounds: tuple[int, int]) ->
 def generate_catalog(spark: SparkSession, n_products: int = DEFAULT_PRODUCTS,
                      n_categories: int = DEFAULT_CATEGORIES, max_price: int = DEFAULT_MAX_PRICE,
                      deviations: float = DEFAULT_DEVIATIONS, seed: int = DEFAULT_SEED,
-                     wide_scale: bool = True) -> DataFrame:
+                     wide_scale: bool = False) -> DataFrame:
     """A reproducible catalog: (product_name, categories, prices).
 
     Names are unique: a random head (first character a letter) plus a fixed-width
@@ -171,6 +171,32 @@ def number_catalog(catalog: DataFrame, buckets: int = 4096) -> DataFrame:
         .withColumn("_idx", F.col("_offset") + F.col("_pos")).drop("_bucket", "_pos", "_offset")
 
 
+def catalog_like(catalog: DataFrame, factor: int = 10, seed: int = DEFAULT_SEED,
+                 max_broadcast_rows: int | None = None) -> DataFrame:
+    """A catalog ``factor`` times as large with new products and the same mix of categories and prices.
+
+    Every list of categories and every list of prices of the given catalog occurs ``factor`` times, so all their
+    shares stay exactly as they are, those of combined categories included. Which prices meet which categories is
+    drawn by the seed: in each of the ``factor`` passes over the catalog the prices are shifted against the categories.
+    Names are random, of 5 to 24 characters, and end in their row's number, so none occurs twice.
+    """
+    numbered = number_catalog(catalog.select("product_name", "categories", "prices"))
+    size = catalog.count()
+    total, width = size * factor, 1
+    while 62 ** width < total:
+        width += 1
+    row, number = F.col("id"), F.floor(F.col("id") / factor)
+    shift = F.pmod(F.xxhash64(F.lit(seed), F.lit("shift"), row % factor), F.lit(max(size, 1)))
+    head = F.greatest(F.lit(1), _length(seed, "name-length", row, PRODUCT_NAME_LENGTHS) - width)
+    products = catalog.sparkSession.range(total).select(
+        F.concat(_random_text(seed, "name", row, head), _base62(row, width)).alias("product_name"),
+        number.alias("_categories_of"), ((number + shift) % F.lit(max(size, 1))).alias("_prices_of"))
+    for column in ("categories", "prices"):
+        side = numbered.select(F.col("_idx").alias(f"_{column}_of"), column)
+        products = products.join(F.broadcast(side) if has_at_most(side, max_broadcast_rows) else side, f"_{column}_of")
+    return products.select("product_name", "categories", "prices")
+
+
 def generate_purchases(catalog: DataFrame, n: int = DEFAULT_PURCHASES, start: str = DEFAULT_FROM,
                        end: str = DEFAULT_TO, deviations: float = DEFAULT_DEVIATIONS,
                        seed: int = DEFAULT_SEED, partitions: int | None = None,
@@ -225,3 +251,8 @@ def run_generate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_render_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_purchase_lines(generate_purchases(tables.product_catalog(spark, tables_dir)))
+
+
+def run_catalog_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten times as many products as the product_catalog table has, with the same mix of categories and prices."""
+    return catalog_like(tables.product_catalog(spark, tables_dir))

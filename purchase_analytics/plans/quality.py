@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.ipv4 import address_number
 from purchase_analytics.operators.broadcast import has_at_most
 from purchase_analytics.operators.compare import compare_tables
+from purchase_analytics.operators.spelling import close_names
 from purchase_analytics.plans.oracle import PURCHASES_CTE
 from purchase_analytics.sources import tables
 
@@ -39,6 +40,20 @@ def purchases_not_in_catalog(purchases: DataFrame, catalog: DataFrame,
             .groupBy("reason").agg(F.sum("n").alias("purchases")))
 
 
+def match_unknown_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog products that unknown names in raw lines probably misspell, numbered by closeness.
+
+    A name is the text before a line's first comma. Per distinct name that is no product: how many lines have it, and every
+    product that is one or two inserted, deleted or replaced characters away, ties in the order of product names.
+    """
+    name = F.substring_index("line", ",", 1).alias("name")
+    unknown = lines.where(F.col("line").isNotNull()).groupBy(name).agg(F.count("*").alias("lines")) \
+        .join(catalog.select(F.col("product_name").alias("name")), "name", "left_anti")
+    close = close_names(unknown, "name", catalog, "product_name")
+    order = Window.partitionBy("name").orderBy("distance", "product_name")
+    return close.join(unknown, "name").select("name", "lines", "product_name", "distance", F.row_number().over(order).alias("rank"))
+
+
 def catalog_price_drift(purchases: DataFrame, catalog: DataFrame,
                         max_broadcast_rows: int | None = None) -> DataFrame:
     """Per catalog product with priced purchases: how far purchase prices stray from catalog prices.
@@ -100,6 +115,10 @@ def compare_table_with_itself(df: DataFrame, columns: list[str]) -> DataFrame:
             .unionByName(bag_mode.select(F.lit("multiset").alias("mode"), "*")))
 
 
+def run_match_unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_unknown_products(tables.purchase_lines(spark, tables_dir), tables.product_catalog(spark, tables_dir))
+
+
 def run_purchases_not_in_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases_not_in_catalog(tables.purchase_events(spark, tables_dir),
                                     tables.product_catalog(spark, tables_dir))
@@ -129,6 +148,14 @@ def run_compare_tables_self(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB): the same results, stated independently
 
+MATCH_UNKNOWN_PRODUCTS_SQL = """
+WITH n AS (SELECT split_part(line, ',', 1) AS name, count(*) AS lines FROM purchase_lines GROUP BY 1),
+d AS (SELECT name, lines, product_name, CAST(levenshtein(name, product_name) AS INTEGER) AS distance
+      FROM n JOIN product_catalog c ON abs(length(name) - length(product_name)) <= 2
+      WHERE name NOT IN (SELECT product_name FROM product_catalog))
+SELECT *, CAST(row_number() OVER (PARTITION BY name ORDER BY distance, product_name) AS INTEGER) AS rank FROM d WHERE distance <= 2
+"""
+
 PURCHASES_NOT_IN_CATALOG_SQL = """
 SELECT reason, count(*) AS purchases FROM (
   SELECT CASE WHEN c.product_name IS NULL THEN 'unknown_product'

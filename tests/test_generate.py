@@ -68,7 +68,7 @@ def test_rendered_lines_are_accepted_and_parse_back(spark, small_dir):
 
 
 def test_generated_catalog_is_unique_bounded_and_reproducible(spark):
-    catalog = gen.generate_catalog(spark, n_products=3000, n_categories=40, seed=4)
+    catalog = gen.generate_catalog(spark, n_products=3000, n_categories=40, seed=4, wide_scale=True)
     rows = catalog.collect()
     names = [r.product_name for r in rows]
     assert len(names) == len(set(names)) == 3000
@@ -79,9 +79,9 @@ def test_generated_catalog_is_unique_bounded_and_reproducible(spark):
     prices = [p for r in rows for p in r.prices]
     assert all(1 <= len(r.prices) <= 3 for r in rows) and all(0 <= p <= 4_000_000 for p in prices)
     assert abs(sum(prices) / len(prices) - 2_000_000) < 0.02 * 2_000_000
-    again = gen.generate_catalog(spark, n_products=3000, n_categories=40, seed=4)
+    again = gen.generate_catalog(spark, n_products=3000, n_categories=40, seed=4, wide_scale=True)
     assert sorted(map(str, again.repartition(5).collect())) == sorted(map(str, rows))
-    narrow = gen.generate_catalog(spark, n_products=2000, n_categories=40, seed=4, wide_scale=False)
+    narrow = gen.generate_catalog(spark, n_products=2000, n_categories=40, seed=4)
     narrow_prices = [p for r in narrow.collect() for p in r.prices]
     assert abs(sum(narrow_prices) / len(narrow_prices) - 500_000) < 0.02 * 500_000
 
