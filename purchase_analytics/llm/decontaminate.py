@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
+from purchase_analytics.llm.components import written
 from purchase_analytics.llm.texts import as_bytes, column, compute_columns, ranges, restore, set_aside
 
 #: A-Z in lower case; every other ASCII character but digits and letters separates words.
@@ -202,6 +203,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, keep: list[st
     keep = [c for c in keep if c.lower() not in {"n_words", "spans", "items", "n_hit", "contaminated"}]
     found, more = docs, False
     for block in window_blocks(benchmark, item_id, item_text, window, block_words):
+        if more:  # stored, so that a task holds one block of windows at a time
+            found = written(docs.sparkSession, found, "benchmark-passages")
 
         def start(block=block, more=more):
             def work(texts: pa.Array, *earlier: pa.Array) -> list:

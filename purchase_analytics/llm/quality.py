@@ -64,15 +64,15 @@ def count_ngrams(texts: DataFrame, text: str) -> np.ndarray:
     return counts
 
 
-def log_ratios(trusted: np.ndarray, raw: np.ndarray, smoothing: float = 10.0) -> np.ndarray:
-    """Logarithm of each bucket's probability in trusted text over that in the raw corpus.
+def log_ratios(trusted: np.ndarray, raw: np.ndarray, smoothing: float = 10.0) -> tuple[np.ndarray, float]:
+    """Logarithm of each bucket's probability in trusted text over that in the raw corpus, and the least it can be.
 
     The trusted counts are smoothed towards the raw distribution: buckets that trusted text is too
-    small to tell about stay neutral.
+    small to tell about stay neutral. So the least ratio is near 0 for little trusted text.
     """
     share = (raw + 1) / (raw.sum() + len(raw))
     weight = smoothing * len(raw)
-    return np.log((trusted + weight * share) / (trusted.sum() + weight)) - np.log(share)
+    return np.log((trusted + weight * share) / (trusted.sum() + weight)) - np.log(share), -np.log1p(trusted.sum() / weight)
 
 
 def repeated_window_words(ids: np.ndarray, bounds: np.ndarray, size: int = 5) -> np.ndarray:
@@ -109,10 +109,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], *, text:
 
     `trusted` holds texts of the wanted kind in column `text`. A document fails the base rules if it
     has under 10 words, or over a fifth of them in repeated 5-word windows. Of the others those are
-    kept whose mean log ratio per n-gram is at least `threshold`. Null texts count as empty and fail.
-    Without trusted texts every ratio is neutral.
+    kept whose mean log ratio per n-gram is at least `threshold`, or with little trusted text at least two
+    fifths of the least possible one. Null texts count as empty and fail. Without trusted texts every ratio is neutral.
     """
-    ratios = log_ratios(count_ngrams(trusted, text), count_ngrams(docs, text))
+    ratios, lowest = log_ratios(count_ngrams(trusted, text), count_ngrams(docs, text))
+    least = max(threshold, 0.4 * lowest - 1e-9)
 
     def start():
         def work(texts: pa.Array) -> list:
@@ -127,7 +128,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], *, text:
             failed = (n_words < 10) | (100 * repeated > 20 * n_words)
             return [n_words, np.array([len(t.translate(None, NOT_COUNTED)) for t in raw], np.int64),
                     np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in raw], np.int64),
-                    np.array([repeated_lines(t) for t in raw], np.int64), repeated, failed, score, ~failed & (score >= threshold)]
+                    np.array([repeated_lines(t) for t in raw], np.int64), repeated, failed, score, ~failed & (score >= least)]
         return work
 
     return compute_columns(docs, [text], keep, FIELDS, start)

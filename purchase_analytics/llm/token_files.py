@@ -23,13 +23,18 @@ BLOCKS = "part long, ids_before long, n_ids long, id_bytes int, ids binary, high
 
 
 class EliasFano:
-    """Ascending numbers: low bits as they are, high bits as the gaps in a bit vector."""
+    """Ascending numbers: low bits as they are, high bits as the gaps in a bit vector.
+
+    A count of the ones before every 64 bytes of the bit vector leads to the place of any number.
+    """
+
+    SPAN = 64
 
     def __init__(self, high: bytes, low: bytes, count: int, last: int):
         self.count, self.low_bits = count, self.bits_for(count, last)
-        self.high = np.frombuffer(high, np.uint8)
+        self.high = np.frombuffer(high + bytes(-len(high) % self.SPAN), np.uint8).reshape(-1, self.SPAN)
         self.low = np.frombuffer(low, np.uint8)
-        self.ones_before = np.concatenate(([0], np.cumsum(np.bitwise_count(self.high), dtype=np.int64)))
+        self.ones_before = np.concatenate(([0], np.cumsum(np.bitwise_count(self.high).sum(axis=1, dtype=np.int64))))
 
     @staticmethod
     def bits_for(count: int, last: int) -> int:
@@ -45,10 +50,15 @@ class EliasFano:
 
     def select(self, places: np.ndarray) -> np.ndarray:
         """The numbers at these places, without decoding the others."""
-        octet = np.searchsorted(self.ones_before, places, side="right") - 1
-        bits = np.unpackbits(self.high[octet][:, None], axis=1, bitorder="little")
-        inner = np.argmax(np.cumsum(bits, axis=1) > (places - self.ones_before[octet])[:, None], axis=1)
-        number = (8 * octet + inner - places) << self.low_bits
+        span = np.searchsorted(self.ones_before, places, side="right") - 1
+        ones = np.cumsum(np.bitwise_count(self.high[span]), axis=1, dtype=np.int64)
+        rest = places - self.ones_before[span]
+        octet = np.argmax(ones > rest[:, None], axis=1)
+        each = np.arange(len(places))
+        rest -= ones[each, octet] - np.bitwise_count(self.high[span, octet])
+        bits = np.unpackbits(self.high[span, octet][:, None], axis=1, bitorder="little")
+        inner = np.argmax(np.cumsum(bits, axis=1) > rest[:, None], axis=1)
+        number = (8 * (self.SPAN * span + octet) + inner - places) << self.low_bits
         for bit in range(self.low_bits):
             at = places * self.low_bits + bit
             number |= (self.low[at >> 3].astype(np.int64) >> (at & 7) & 1) << bit

@@ -155,6 +155,16 @@ def test_quality(docs, empty):
     assert all(r.kept != r.base_failed for r in quality.judge_quality(docs, empty, ["doc_id"]).collect())
 
 
+def test_little_trusted_text_still_tells_good_from_bad(spark):
+    """Made-up prose of two kinds; a few texts of one kind are trusted."""
+    pick = random.Random(8)
+    kinds = [[f"{kind}{i}" for i in range(300)] for kind in ("good", "bad")]
+    rows = [(i % 2, " ".join(pick.choices(kinds[i % 2], k=120))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "bad int, text string")
+    trusted = spark.createDataFrame([r for r in rows if not r[0]][:20], "bad int, text string")
+    assert all(r.kept != r.bad for r in quality.judge_quality(docs, trusted, ["bad"]).collect())
+
+
 def plain_fingerprint(text):
     words = (text or "").translate({c: c + 32 for c in range(65, 91)}).encode().split()
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -251,7 +261,8 @@ def test_token_files(spark, docs, empty):
     assert token_files.read_token_files(spark, path).count() == 0
 
 
-@pytest.mark.parametrize("numbers", [[1], [5, 5, 9, 1000, 1001], list(range(1, 3000, 7)), [10 ** 9]])
+@pytest.mark.parametrize("numbers", [[1], [5, 5, 9, 1000, 1001], list(range(1, 3000, 7)), [10 ** 9],
+                                     [*range(1, 5000), 10 ** 7, *range(10 ** 7, 10 ** 7 + 5000, 3)]])
 def test_elias_fano(numbers):
     high, low = token_files.EliasFano.encode(np.array(numbers))
     assert token_files.EliasFano(high, low, len(numbers), numbers[-1]).select(np.arange(len(numbers))).tolist() == numbers
