@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text worked on at once; bounds a Python worker's memory, whatever a batch holds.
-PART_BYTES = 6 << 20
+PART_BYTES = 2 << 20
 
 #: Lower-cases A-Z and leaves every other byte, so UTF-8 stays valid.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -82,8 +82,7 @@ class Numbering:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: defaultdict = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
+        self.numbers: defaultdict = defaultdict(count().__next__)  # not its own length, or it would outlive its last use
 
     def look_up(self, word_lists: list[list]) -> tuple[np.ndarray, np.ndarray, list, bool]:
         """Each word's number, where each list begins (and the last ends), the words that are new, and
