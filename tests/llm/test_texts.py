@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from functools import lru_cache
 
@@ -333,6 +334,37 @@ def test_pages(spark):
     assert found == {1: wanted, 2: wanted, 3: "", 4: "plain text", 5: "<p", 6: ""}
 
 
+def own_text(page):
+    """The text that a page takes by itself."""
+    return "\n".join(part.text for part in pages.article_parts(page)[0] if part.own)
+
+
+def test_pages_of_a_host_decide_together(spark):
+    """Made-up hosts without article elements and telling names: what comes back beside different articles is no part of them."""
+    pick = random.Random(9)
+    prose = lambda count: " ".join(pick.choices(["walls", "river", "of", "the", "and", "winter", "old", "stones"], k=count))
+    teasers = [prose(25) for _ in range(5)]
+    rows = []
+    for i in range(24):
+        title, lead, text, end = prose(5), prose(12), [prose(60), prose(60)], prose(9)
+        page = (f"<body><div class=a1><p>All about nice things that our shop sells.</p></div><div class=b{i}><h1>{title}</h1><p>{lead}</p><div class=c>"
+                f"<p>{text[0]}</p><p>{text[1]}</p></div><p>{end}</p></div><div class=d><p>{pick.choice(teasers)}</p></div><p class=e>We are here for you, day and night.</p></body>")
+        rows += [(i, page, "\n".join([title, lead, *text, end]))] * (3 if i == 7 else 1)
+    table = spark.createDataFrame(rows, "page_id long, html string, wanted string")
+    alone = table.withColumn("url", F.concat(F.lit("http://a.b"), "page_id", F.lit("/x")))
+    for pages_, right in ((table.withColumn("url", F.lit("http://a.b/x")), True), (alone, False)):
+        found = pages.extract_pages(spark, pages_, ["page_id", "wanted"]).collect()
+        assert len(found) == 26 and all((r.text == r.wanted) == right for r in found)
+
+
+@pytest.mark.parametrize("markup", ["<a ", "<div>", "</b>", "<i><div>" + "<b>" * 50 + "</i>" * 50, "<a href=\"> \" ", "<!-- ", "<p title='", "<b>x</i>", "<script>", "< ", "<div class=x>y"])
+def test_odd_markup_takes_no_longer(markup):
+    page = markup * (1_000_000 // len(markup))
+    begin = time.process_time()
+    pages.article_parts(page)
+    assert time.process_time() - begin < 10
+
+
 def test_articles_are_kept_whole():
     """Titles in headers, short sections, and parts whose names only sound like boilerplate."""
     text = "A sentence of the article that goes on for a while. " * 20
@@ -342,7 +374,7 @@ def test_articles_are_kept_whole():
     for begin, end in (("<article class='post'><header>", "</article>"), ("<main><header class='top'>", "</main>")):
         page = (f"<body class='has-sidebar'><header><p>Site name</p></header><div class='page no-sidebar'>{begin}{inner}{end}</div>"
                 "<div class='cookie-notice'>We use cookies</div><div id='sidebar'><p>Other things</p></div></body>")
-        assert pages.main_text(pages.text_blocks(page), None) == wanted
+        assert own_text(page) == wanted
 
 
 def test_articles_without_an_article_element_are_kept_whole():
@@ -351,7 +383,7 @@ def test_articles_without_an_article_element_are_kept_whole():
     post = f"<div class='post'><h1><a href='/1'>Title</a></h1><p>Lead</p><div class='text'><p>{text}</p></div><p>End</p></div>"
     links = "<div class='places'><a href='/a'>One place</a> <a href='/b'>Another place</a></div>"
     for page in (f"<body>{links}{post}</body>", post):
-        assert pages.main_text(pages.text_blocks(page), None) == f"Title\nLead\n{text.strip()}\nEnd"
+        assert own_text(page) == f"Title\nLead\n{text.strip()}\nEnd"
 
 
 def test_hosts_with_several_templates(spark):
