@@ -77,8 +77,15 @@ class TextEncoder:
             return [piece for i, section in enumerate(sections) for piece in ([section] if i % 2 else PIECE.findall(section))]
         return PIECE.findall(text) or [""]
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str], end_id: int, chars_at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end_id` after each, and where each text begins (and the last ends)."""
+        group = np.cumsum([0, *map(len, texts)])[:-1] // chars_at_once  # pieces take far more room than text and ids
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        found = [self.encode_group(texts[a:b], end_id) for a, b in zip(cuts, cuts[1:])]
+        lengths = np.concatenate([np.diff(bounds) for _, bounds in found])
+        return np.concatenate([ids for ids, _ in found]), np.concatenate(([0], np.cumsum(lengths)))
+
+    def encode_group(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         pieces = [self.split(t) for t in texts]
         numbers, begins, fresh, anew = self.pieces.look_up(pieces)
         if anew:
