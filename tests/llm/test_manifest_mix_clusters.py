@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -163,3 +164,28 @@ def test_clusters_of_few_vectors(spark):
     rows = spark.createDataFrame([(1, [1.0] * 64), (2, None)], "vec_id long, embedding array<double>")
     assert [(r.vec_id, r.cluster, r.inertia) for r in centroids.cluster_vectors(spark, rows).collect()] == [(1, 0, 0)]
     assert centroids.cluster_vectors(spark, rows.limit(0)).count() == 0
+
+
+def test_manifest_of_documents_finds_lost_capitals(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/documents.parquet").collect()
+    leaf = lambda r, text: sha(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in (r.doc_id, r.source, r.lang, r.n_chars, text)))
+    groups = {}
+    for r in sorted(rows, key=lambda r: r.doc_id):
+        groups.setdefault(r.lang, []).append(r)
+    names = sorted(groups, key=lambda name: (name is not None, name))
+    trees = [plain_levels([leaf(r, r.text) for r in groups[name]]) for name in names]
+    top = plain_levels([tree[-1][0] for tree in trees])
+    found = {r.doc_id: r for r in manifest.run_build_manifest(spark, odd_dir).collect()}
+    assert len(found) == len(rows)
+    for number, (name, tree) in enumerate(zip(names, trees)):
+        for place, r in enumerate(groups[name]):
+            path, text = plain_path(tree, place) + plain_path(top, number), r.text
+            if text and zlib.crc32(str(r.doc_id).encode()) % 3 == 0:
+                text = text.translate({c: c + 32 for c in range(65, 91)})
+            root = leaf(r, text)
+            for left, right in path:
+                root = sha(left, root, right)
+            own = found[r.doc_id]
+            assert (own.leaf, own.subroot, own.root) == (leaf(r, r.text), tree[-1][0], top[-1][0])
+            assert own.proof_sha256 == sha(*(side for beside in path for side in beside))
+            assert own.folded_root == root and own.verified == (root == top[-1][0]) == (text == r.text)
