@@ -6,6 +6,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -423,6 +424,32 @@ def test_scores_of_long_words_are_finite(spark, docs, empty):
         assert len(found) == 3 and all(np.isfinite(r.score) and r.score < -0.01 * r.extra for r in found)
 
 
+def test_scores_know_rare_words_and_what_follows_what(spark, small_dir):
+    """Texts score much alike however few counts are looked up in the tasks, and texts that were learned better than their shuffled words."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("length(text) between 500 and 5000").select("doc_id", "text")
+    training = docs.where("doc_id % 5 > 0")
+    shuffled = F.array_join(F.shuffle(F.split("text", r"\s+"), F.lit(7)), " ")
+    own = docs.select("doc_id", "text", F.lit("whole").alias("order")).unionByName(docs.select("doc_id", shuffled.alias("text"), F.lit("shuffled").alias("order")))
+    few, many = ({(r.doc_id, r.order): r for r in mixing.score_texts(spark, own, training, ["doc_id", "order"], frequent_words=n).collect()} for n in (300, 1 << 17))
+    assert np.mean([few[k].score / many[k].score for k in many]) < 1.1
+    learned = [i for i, order in many if order == "whole" and i % 5 > 0]
+    assert np.mean([many[i, "whole"].score / many[i, "shuffled"].score for i in learned]) < 0.95
+
+
+def test_followers_match_a_plain_count(spark, docs):
+    words = [[zlib.crc32(w) for w in [*(r.text or "").translate({c: c + 32 for c in range(65, 91)}).encode().split(), b""]] for r in docs.collect()]
+    seen = {}
+    for own in words:
+        for a, b, c in zip(own, own[1:], own[2:]):
+            if ((a << 32 | b) * 0x9E3779B97F4A7C15 % 2 ** 64 >> 32) % mixing.CONTEXT_STEP == 0:
+                seen.setdefault(a << 32 | b, Counter())[c] += 1
+    found = {r.context % 2 ** 64: r for r in mixing.learn_followers(docs, "text").collect()}
+    assert found.keys() == seen.keys() and seen
+    for context, after in seen.items():
+        assert after[found[context].follower % 2 ** 32] == max(after.values())
+        assert np.isclose(found[context].share, max(after.values()) / (sum(after.values()) + mixing.DOUBT))
+
+
 def test_stages_leave_columns_of_any_name_alone(spark, docs):
     named = docs.selectExpr("doc_id", "text", "lang", "'mine' as kept", "'mine' as spans", "'mine' as score", "'mine' as print")
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
