@@ -446,8 +446,13 @@ def test_followers_match_a_plain_count(spark, docs):
     found = {r.context % 2 ** 64: r for r in mixing.learn_followers(docs, "text").collect()}
     assert found.keys() == seen.keys() and seen
     for context, after in seen.items():
-        assert after[found[context].follower % 2 ** 32] == max(after.values())
+        assert after[found[context].follower] == max(after.values())
+        assert found[context].times == sum(after.values())
         assert np.isclose(found[context].share, max(after.values()) / (sum(after.values()) + mixing.DOUBT))
+    met = spark.createDataFrame([(i, r.context) for r in found.values() for i in range(2)] + [(9, 1)], "place long, context long")
+    for most_common in (1, 20, 10 ** 9):
+        joined = mixing.join_followers(met, spark.createDataFrame(list(found.values())), most_common).collect()
+        assert Counter((r.place, r.context, r.follower) for r in joined) == Counter((i, r.context, r.follower) for r in found.values() for i in range(2))
 
 
 def test_stages_leave_columns_of_any_name_alone(spark, docs):
