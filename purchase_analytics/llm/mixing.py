@@ -7,8 +7,8 @@ errors of the predictions, block by block. A set of weights for known words, one
 common words and the words of the document so far compete: the trust in each adapts to a document as it is read.
 A block is predicted before anything is learned from it, so scores are probabilities. These contexts end with the word, so the sum over a word's bits is worked out once for each distinct word.
 
-Longer contexts foretell whole words: where two earlier words were followed by some word in the training texts, the
-commonest such word gets a share of the chances.
+Longer contexts foretell whole words: at every place after two earlier words, the word that followed these two most often in
+the training texts gets a share of the chances.
 
 What is learned comes from two tables that grow with the training texts: all words with their counts, and the
 contexts with what followed them. Texts meet both in joins.
@@ -20,7 +20,7 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,45 +58,56 @@ def count_words(texts: DataFrame, text: str, most_held: int = 400_000) -> DataFr
     return texts.select(column(text)).mapInArrow(run, schema).groupBy("word").agg(F.sum("times").alias("times"))
 
 
-#: One in so many pairs of words, picked by hash, is a context. A copied passage meets several in every sentence.
-CONTEXT_STEP = 8
-
 #: How often a context counts as followed by something unknown, besides what followed it.
 DOUBT = 2
 
 
 def contexts_met(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in texts of numbered words that follow a context, and the contexts."""
-    place = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    """For every place in texts of numbered words whether two words of the text precede it, and these two as one number: its context."""
     context = np.zeros(len(codes), np.uint64)
     context[2:] = codes[:-2] << np.uint64(32) | codes[1:-1]
-    with np.errstate(over="ignore"):
-        picked = (context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(CONTEXT_STEP) == 0
-    at = np.flatnonzero(picked & (place >= 2))
-    return at, context[at].view(np.int64)
+    return np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds)) >= 2, context.view(np.int64)
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
 
 
-def learn_followers(texts: DataFrame, text: str) -> DataFrame:
-    """(context, times, follower, share): how often a context was met, the word that followed it most often, and the share of the chances it gets."""
+def count_followers(contexts: np.ndarray, followers: np.ndarray) -> pa.RecordBatch:
+    """(context, follower, times) for places with these contexts and followers."""
+    order = np.lexsort((followers, contexts))
+    contexts, followers = contexts[order], followers[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(contexts) != 0) | (np.diff(followers) != 0)))[:len(order)])
+    return pa.RecordBatch.from_arrays([pa.array(contexts[first]), pa.array(followers[first]), pa.array(np.diff(first, append=len(order)))],
+                                      ["context", "follower", "times"])
+
+
+def learn_followers(texts: DataFrame, text: str, most_held: int = 1 << 20) -> DataFrame:
+    """(context, times, follower, share): how often a context was met, the word that followed it most often, and the share of the chances it gets.
+
+    Tasks count what they hold before it is dealt out by context, so a passage that many texts share makes few rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes = Numbering(), np.zeros(0, np.uint64)
+        held: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
         for part in (p for b in batches for p in parts(b, text, 1 << 20)):
             ids, bounds, fresh, anew = words.look_up([[*t.translate(LOWER).split(), END] for t in as_bytes(part.column(text))])
             codes = np.concatenate((codes[:0] if anew else codes, word_codes(fresh)))
-            at, context = contexts_met(codes[ids], bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(codes[ids[at]].view(np.int64))], ["context", "follower"])
-
-    pairs = texts.select(column(text)).mapInArrow(run, "context long, follower long").groupBy("context", "follower").agg(F.count("*").alias("times"))
+            met, context = contexts_met(codes[ids], bounds)
+            held.append((context[met], codes[ids[met]].view(np.int64)))
+            if sum(len(c) for c, _ in held) > most_held:
+                yield count_followers(*map(np.concatenate, zip(*held)))
+                del held[1:]
+        yield count_followers(*map(np.concatenate, zip(*held)))
+
+    pairs = (texts.select(column(text)).mapInArrow(run, "context long, follower long, times long").repartition("context")
+             .groupBy("context", "follower").agg(F.sum("times").alias("times")))
     most = F.max(F.shiftleft("times", 32) + F.col("follower"))  # words are numbered below 2^32
     return (pairs.groupBy("context").agg(most.alias("most"), F.sum("times").alias("times"))
             .select("context", "times", F.col("most").bitwiseAND(F.lit((1 << 32) - 1)).alias("follower"), (F.shiftright("most", 32) / (F.col("times") + DOUBT)).alias("share")))
 
 
-def join_followers(met: DataFrame, followers: DataFrame, most_common: int = 10_000) -> DataFrame:
+def join_followers(met: DataFrame, followers: DataFrame, most_common: int = 1_000_000) -> DataFrame:
     """The contexts that texts meet with what followed them in training.
 
     Contexts with more than one in `most_common` of all training places, of which there are fewer than that, are broadcast, so that a
@@ -305,10 +316,11 @@ def common_words(counts: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(table.column("word").to_pylist(), table.column("times").to_pylist()))
 
 
+MET = [StructField("context", LongType()), StructField("code", LongType()), StructField("chance", FloatType())]
 SCORES = [StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("known_log", DoubleType()),
           StructField("score", DoubleType()),
-          StructField("rare", ArrayType(StructType([StructField("word", BinaryType()), StructField("gain", FloatType())]))),
-          StructField("met", ArrayType(StructType([StructField("context", LongType()), StructField("word", LongType()), StructField("chance", FloatType())])))]
+          StructField("met", ArrayType(StructType([*MET]))),
+          StructField("rare", ArrayType(StructType([StructField("word", BinaryType()), StructField("gain", FloatType()), *MET])))]
 
 
 def listed(at: np.ndarray, bounds: np.ndarray, fields: dict[str, pa.Array]) -> pa.Array:
@@ -333,6 +345,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
     code = BitCode(octets)
     seen = learn_counts(counts, code)
     mixer = Mixer(seen, learn_weights(counts, code, seen), code)
+    numbers = {w: i for i, w in enumerate(common)}
+    common_times = np.array([*common.values(), 0], np.float64)  # the last is for all other words
+    spelled = np.concatenate([*(mixer.spell(list(words)) for words in batched(common, 4096)), np.zeros((1, SETS))])
 
     def start():
         words, times, logs, codes = Numbering(), np.zeros(0), np.zeros((0, SETS + 1)), np.zeros(0, np.uint64)
@@ -344,37 +359,46 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
             if anew:
                 times, logs, codes = times[:0], logs[:0], codes[:0]
             if fresh:
-                counted = np.array([common.get(w, 0) for w in fresh], np.float64)
+                number = np.array([numbers.get(w, -1) for w in fresh])
+                counted, spelling = common_times[number], spelled[number]
+                spelling[number < 0] = mixer.spell([w for w, n in zip(fresh, number) if n < 0])
                 times = np.concatenate((times, counted))
-                logs = np.concatenate((logs, np.column_stack((mixer.spell(fresh), log(counted / (tokens + kinds + 1))))))
+                logs = np.concatenate((logs, np.column_stack((spelling, log(counted / (tokens + kinds + 1))))))
                 codes = np.concatenate((codes, word_codes(fresh)))
             known = times[ids]
             chances, counted = mixer.score(np.column_stack((logs[ids], log(repeated_so_far(ids, bounds)))), bounds)
-            met, context = contexts_met(codes[ids], bounds)
-            # By how much (as a logarithm) one count of a rare word would raise its chance. At contexts counts add nothing, so
-            # that the chances of all words there stay below 1.
+            has_context, context = contexts_met(codes[ids], bounds)
+            # By how much (as a logarithm) one count of a rare word would raise its chance.
             gain = log(counted / (tokens + kinds + 1)) - chances
-            gain[met] = -np.inf
-            rare, flat = np.flatnonzero(known == 0), list(chain.from_iterable(lists))
+            met, rare, flat = np.flatnonzero(has_context & (known > 0)), np.flatnonzero(known == 0), list(chain.from_iterable(lists))
+
+            def places(at: np.ndarray) -> dict[str, pa.Array]:
+                return {"context": pa.array(context[at], mask=~has_context[at]), "code": pa.array(codes[ids[at]].view(np.int64)),
+                        "chance": pa.array(chances[at].astype(np.float32))}
+
             return [np.diff(bounds), sums_between(known > 0, bounds), sums_between(np.log10(known + 1), bounds), sums_between(chances, bounds) / np.log(10),
-                    listed(rare, bounds, {"word": pa.array([flat[i] for i in rare], pa.binary()), "gain": pa.array(gain[rare].astype(np.float32))}),
-                    listed(met, bounds, {"context": pa.array(context), "word": pa.array(codes[ids[met]].view(np.int64)), "chance": pa.array(chances[met].astype(np.float32))})]
+                    listed(met, bounds, places(met)),
+                    listed(rare, bounds, {"word": pa.array([flat[i] for i in rare], pa.binary()), "gain": pa.array(gain[rare].astype(np.float32)), **places(rare)})]
         return work
 
     scored = written(spark, compute_columns(docs, [text], keep, SCORES, start, 1 << 20).withColumn(row, F.monotonically_increasing_id()), "scored")
     gain = F.col("gain") + F.log("times")
-    rare = (scored.select(row, F.inline("rare")).join(counts, "word").groupBy(row)
-            .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("times") + 1)).alias("more_log"),
-                 F.sum(F.greatest(gain, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gain)))).alias("more_score")))
-    foretold = F.when(F.col("word") == F.col("follower"), F.col("share")).otherwise(0.0) * F.exp(F.least(-F.col("chance"), F.lit(700.0)))
+    rise = F.coalesce(F.greatest(gain, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gain))), F.lit(0.0))
+    rare = written(spark, scored.select(row, F.inline("rare")).join(counts, "word", "left")
+                   .select(row, "context", "code", "chance", "times", rise.alias("rise")), "rare")
+    known = rare.where("times is not null").groupBy(row).agg(
+        F.count("*").alias("more_known"), F.sum(F.log10(F.col("times") + 1)).alias("more_log"), F.sum("rise").alias("more_score"))
+    # The count of a rare word raises its chance before the context has its say, so that the chances of all words stay below 1.
+    met = scored.select(row, F.inline("met")).unionByName(
+        rare.where("context is not null").select(row, "context", "code", (F.col("chance") + F.col("rise")).cast("float").alias("chance")))
     followers = written(spark, learn_followers(training, text), "followers")
-    followed = (join_followers(scored.select(row, F.inline("met")), followers).groupBy(row)
-                .agg(F.sum(F.log(1 - F.col("share") + foretold)).alias("context_score")))
+    foretold = F.when(F.col("code") == F.col("follower"), F.col("share")).otherwise(0.0) * F.exp(F.least(-F.col("chance"), F.lit(700.0)))
+    followed = join_followers(met, followers).groupBy(row).agg(F.sum(F.log(1 - F.col("share") + foretold)).alias("context_score"))
 
     def more(name: str) -> Column:
         return F.coalesce(name, F.lit(0))
 
-    return scored.join(rare, row, "left").join(followed, row, "left").select(
+    return scored.join(known, row, "left").join(followed, row, "left").select(
         *(column(c) for c in scored.columns if c not in {row, *(f.name for f in SCORES)}), "n_tokens",
         (F.col("n_known") + more("more_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("known_log") + more("more_log") - F.col("n_tokens") * F.log10(F.lit(tokens + kinds + 1))).alias("base_score"),

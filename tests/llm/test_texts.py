@@ -436,13 +436,22 @@ def test_scores_know_rare_words_and_what_follows_what(spark, small_dir):
     assert np.mean([many[i, "whole"].score / many[i, "shuffled"].score for i in learned]) < 0.95
 
 
+def test_scores_know_what_follows_every_two_words(spark):
+    """Made-up texts of three words: each scores better than with the last word of another, be its words looked up in the tasks or joined."""
+    texts = [(i, f"first{i} second{i} third{i}", f"first{i} second{i} third{(i + 1) % 40}") for i in range(40)]
+    table = spark.createDataFrame(texts * 5, "i long, learned string, other string")
+    both = table.distinct().select("i", F.explode(F.array("learned", "other")).alias("text"))
+    for frequent_words in (1, 1000):
+        found = {r.text: r.score for r in mixing.score_texts(spark, both, table.select(F.col("learned").alias("text")), ["text"], frequent_words=frequent_words).collect()}
+        assert all(found[learned] > found[other] + 1 for _, learned, other in texts)
+
+
 def test_followers_match_a_plain_count(spark, docs):
     words = [[zlib.crc32(w) for w in [*(r.text or "").translate({c: c + 32 for c in range(65, 91)}).encode().split(), b""]] for r in docs.collect()]
     seen = {}
     for own in words:
         for a, b, c in zip(own, own[1:], own[2:]):
-            if ((a << 32 | b) * 0x9E3779B97F4A7C15 % 2 ** 64 >> 32) % mixing.CONTEXT_STEP == 0:
-                seen.setdefault(a << 32 | b, Counter())[c] += 1
+            seen.setdefault(a << 32 | b, Counter())[c] += 1
     found = {r.context % 2 ** 64: r for r in mixing.learn_followers(docs, "text").collect()}
     assert found.keys() == seen.keys() and seen
     for context, after in seen.items():
