@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from purchase_analytics.session import new_work_dir
 
 
-def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def written(spark: SparkSession, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """The rows of df, stored in the shared work folder: computed once, and safe when executors are lost."""
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -11,7 +11,8 @@ Longer contexts foretell whole words: at every place after two earlier words, th
 the training texts gets a share of the chances.
 
 What is learned comes from two tables that grow with the training texts: all words with their counts, and the
-contexts with what followed them. Texts meet both in joins.
+contexts with what followed them. Texts meet both in joins. There are about as many contexts as words in all texts, so
+they are looked up in several parts, one after the other, and only one part's shuffle files are on disk at a time.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, LongType, StructField, StructType
@@ -316,11 +320,52 @@ def common_words(counts: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(table.column("word").to_pylist(), table.column("times").to_pylist()))
 
 
+#: Contexts are looked up in so many parts, a power of two. More parts take less disk, but read the scored words more often.
+LOOKUPS = 4
+
+
+def lookup_of(context: Column) -> Column:
+    return context.bitwiseXOR(F.shiftright(context, 32)).bitwiseAND(F.lit(LOOKUPS - 1))
+
+
+def places_met(scored: DataFrame, row: str, number: int) -> DataFrame:
+    """(row, context, code, chance) for the places of scored texts whose chance is known and whose context is in this part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in parts(b, "codes", 1 << 22)):
+            codes, chances = (np.frombuffer(b"".join(part.column(name).to_pylist()), kind) for name, kind in (("codes", np.uint32), ("chances", np.float32)))
+            sizes = pc.binary_length(part.column("codes")).to_numpy() // 4
+            met, context = contexts_met(codes.astype(np.uint64), np.concatenate(([0], np.cumsum(sizes))))
+            at = np.flatnonzero(met & ~np.isnan(chances) & ((context ^ context >> 32) & (LOOKUPS - 1) == number))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(row).to_numpy(), sizes)[at]), pa.array(context[at]),
+                                              pa.array(codes[at].astype(np.int64)), pa.array(chances[at])], [row, "context", "code", "chance"])
+
+    return scored.select(row, "codes", "chances").mapInArrow(run, StructType([StructField(row, LongType()), *MET]))
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this, Spark removes a query's shuffle files when it ends, instead of when the driver's memory is cleaned up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """The written rows of df, without the shuffle files that led to them."""
+    with shuffles_freed(spark):
+        return written(spark, df, name, compression="zstd")
+
+
 MET = [StructField("context", LongType()), StructField("code", LongType()), StructField("chance", FloatType())]
 SCORES = [StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("known_log", DoubleType()),
           StructField("score", DoubleType()),
-          StructField("met", ArrayType(StructType([*MET]))),
-          StructField("rare", ArrayType(StructType([StructField("word", BinaryType()), StructField("gain", FloatType()), *MET])))]
+          StructField("codes", BinaryType()), StructField("chances", BinaryType()),  # of all words, 4 bytes each; rare words' chances are NaN here
+          StructField("rare", ArrayType(StructType([StructField("word", BinaryType()), StructField("gain", FloatType()),
+                                                    StructField("context", LongType()), StructField("chance", FloatType())])))]
 
 
 def listed(at: np.ndarray, bounds: np.ndarray, fields: dict[str, pa.Array]) -> pa.Array:
@@ -328,6 +373,11 @@ def listed(at: np.ndarray, bounds: np.ndarray, fields: dict[str, pa.Array]) -> p
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, bounds).astype(np.int32)), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of 4-byte values that belong to places in texts, as one string of bytes for each text."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(values)])
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep: list[str], *, text: str = "text",
                 frequent_words: int = 1 << 17) -> DataFrame:
     """The `keep` columns of every document with n_tokens, n_known, train_tokens, base_score and score.
@@ -337,14 +387,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
     others, and the contexts that a text meets, are joined with what was learned. Null texts are empty and consist of their end.
     """
     row = "row of the whole table"
-    counts = written(spark, count_words(training, text), "words")
+    counts = stored(spark, count_words(training, text), "words")
+    followers = stored(spark, learn_followers(training, text), "followers")
     tokens, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     common = common_words(counts, frequent_words)
     octets = np.ones(256, np.int64)
     np.add.at(octets, np.frombuffer(b"".join(w + b" " for w in common), np.uint8), np.repeat(list(common.values()), [len(w) + 1 for w in common]))
     code = BitCode(octets)
-    seen = learn_counts(counts, code)
-    mixer = Mixer(seen, learn_weights(counts, code, seen), code)
+    with shuffles_freed(spark):
+        seen = learn_counts(counts, code)
+        mixer = Mixer(seen, learn_weights(counts, code, seen), code)
     numbers = {w: i for i, w in enumerate(common)}
     common_times = np.array([*common.values(), 0], np.float64)  # the last is for all other words
     spelled = np.concatenate([*(mixer.spell(list(words)) for words in batched(common, 4096)), np.zeros((1, SETS))])
@@ -370,30 +422,32 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
             has_context, context = contexts_met(codes[ids], bounds)
             # By how much (as a logarithm) one count of a rare word would raise its chance.
             gain = log(counted / (tokens + kinds + 1)) - chances
-            met, rare, flat = np.flatnonzero(has_context & (known > 0)), np.flatnonzero(known == 0), list(chain.from_iterable(lists))
-
-            def places(at: np.ndarray) -> dict[str, pa.Array]:
-                return {"context": pa.array(context[at], mask=~has_context[at]), "code": pa.array(codes[ids[at]].view(np.int64)),
-                        "chance": pa.array(chances[at].astype(np.float32))}
+            rare, flat = np.flatnonzero(known == 0), list(chain.from_iterable(lists))
+            chance = chances.astype(np.float32)
 
             return [np.diff(bounds), sums_between(known > 0, bounds), sums_between(np.log10(known + 1), bounds), sums_between(chances, bounds) / np.log(10),
-                    listed(met, bounds, places(met)),
-                    listed(rare, bounds, {"word": pa.array([flat[i] for i in rare], pa.binary()), "gain": pa.array(gain[rare].astype(np.float32)), **places(rare)})]
+                    packed(codes[ids].astype(np.uint32), bounds), packed(np.where(known > 0, chance, np.float32(np.nan)), bounds),
+                    listed(rare, bounds, {"word": pa.array([flat[i] for i in rare], pa.binary()), "gain": pa.array(gain[rare].astype(np.float32)),
+                                          "context": pa.array(context[rare], mask=~has_context[rare]), "chance": pa.array(chance[rare])})]
         return work
 
-    scored = written(spark, compute_columns(docs, [text], keep, SCORES, start, 1 << 20).withColumn(row, F.monotonically_increasing_id()), "scored")
+    scored = stored(spark, compute_columns(docs, [text], keep, SCORES, start, 1 << 20).withColumn(row, F.monotonically_increasing_id()), "scored")
     gain = F.col("gain") + F.log("times")
     rise = F.coalesce(F.greatest(gain, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gain))), F.lit(0.0))
-    rare = written(spark, scored.select(row, F.inline("rare")).join(counts, "word", "left")
-                   .select(row, "context", "code", "chance", "times", rise.alias("rise")), "rare")
+    rare = stored(spark, scored.select(row, F.inline("rare")).join(counts, "word", "left")
+                   .select(row, "context", F.crc32("word").alias("code"), "chance", "times", rise.alias("rise")), "rare")
     known = rare.where("times is not null").groupBy(row).agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("times") + 1)).alias("more_log"), F.sum("rise").alias("more_score"))
     # The count of a rare word raises its chance before the context has its say, so that the chances of all words stay below 1.
-    met = scored.select(row, F.inline("met")).unionByName(
-        rare.where("context is not null").select(row, "context", "code", (F.col("chance") + F.col("rise")).cast("float").alias("chance")))
-    followers = written(spark, learn_followers(training, text), "followers")
+    raised = rare.where("context is not null").select(row, "context", "code", (F.col("chance") + F.col("rise")).cast("float").alias("chance"))
     foretold = F.when(F.col("code") == F.col("follower"), F.col("share")).otherwise(0.0) * F.exp(F.least(-F.col("chance"), F.lit(700.0)))
-    followed = join_followers(met, followers).groupBy(row).agg(F.sum(F.log(1 - F.col("share") + foretold)).alias("context_score"))
+    looked_up = []
+    for number in range(LOOKUPS):
+        own = lookup_of(F.col("context")) == number
+        met = places_met(scored, row, number).unionByName(raised.where(own))
+        looked_up.append(stored(spark, join_followers(met, followers.where(own)).groupBy(row)
+                                .agg(F.sum(F.log(1 - F.col("share") + foretold)).alias("context_score")), "followed"))
+    followed = reduce(DataFrame.unionByName, looked_up).groupBy(row).agg(F.sum("context_score").alias("context_score"))
 
     def more(name: str) -> Column:
         return F.coalesce(name, F.lit(0))

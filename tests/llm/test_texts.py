@@ -464,6 +464,29 @@ def test_followers_match_a_plain_count(spark, docs):
         assert Counter((r.place, r.context, r.follower) for r in joined) == Counter((i, r.context, r.follower) for r in found.values() for i in range(2))
 
 
+def test_every_place_is_looked_up_in_one_part(spark):
+    """Places after two words of their own text come once over all parts, unless their chance is not known yet."""
+    sizes, rng = [0, 1, 2, 3, 500], np.random.default_rng(1)
+    codes = [rng.integers(0, 2 ** 32, n).astype(np.uint32) for n in sizes]
+    chances = [np.where(np.arange(n) % 5 == 4, np.nan, -np.arange(n)).astype(np.float32) for n in sizes]
+    scored = spark.createDataFrame([(i, c.tobytes(), p.tobytes()) for i, (c, p) in enumerate(zip(codes, chances))], "place long, codes binary, chances binary")
+    found = [[(r.place, r.context % 2 ** 64, r.code, r.chance) for r in mixing.places_met(scored, "place", k)
+              .where(mixing.lookup_of(F.col("context")) == k).collect()] for k in range(mixing.LOOKUPS)]
+    assert all(found) and sorted(sum(found, [])) == sorted(
+        (i, int(c[k - 2]) << 32 | int(c[k - 1]), int(c[k]), -k) for i, c in enumerate(codes) for k in range(2, len(c)) if k % 5 < 4)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files() -> set[str]:
+        return {f for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    groups, before = spark.range(1000).groupBy(F.col("id") % 7).count(), files()
+    assert mixing.stored(spark, groups, "groups").schema == groups.schema
+    assert not files() - before
+    mixing.written(spark, groups, "groups")
+    assert files() - before  # the same rows do need such files
+
+
 def test_stages_leave_columns_of_any_name_alone(spark, docs):
     named = docs.selectExpr("doc_id", "text", "lang", "'mine' as kept", "'mine' as spans", "'mine' as score", "'mine' as print")
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
