@@ -11,8 +11,9 @@ Longer contexts foretell whole words: at every place after two earlier words, th
 the training texts gets a share of the chances.
 
 What is learned comes from two tables that grow with the training texts: all words with their counts, and the
-contexts with what followed them. Texts meet both in joins. There are about as many contexts as words in all texts, so
-they are looked up in several parts, one after the other, and only one part's shuffle files are on disk at a time.
+contexts with what followed them. The commonest of both, which make up much of any text, are at hand in every task; texts
+meet all others in joins. There are about as many contexts as words in all texts, so those left to join are looked up in
+several parts, one after the other, and only one part's shuffle files are on disk at a time.
 """
 
 from __future__ import annotations
@@ -77,47 +78,68 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
 
 
-def count_followers(contexts: np.ndarray, followers: np.ndarray) -> pa.RecordBatch:
-    """(context, follower, times) for places with these contexts and followers."""
+def count_followers(contexts: np.ndarray, followers: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each context with each of its followers once, in ascending order, and their times added up."""
     order = np.lexsort((followers, contexts))
     contexts, followers = contexts[order], followers[order]
     first = np.flatnonzero(np.concatenate(([True], (np.diff(contexts) != 0) | (np.diff(followers) != 0)))[:len(order)])
-    return pa.RecordBatch.from_arrays([pa.array(contexts[first]), pa.array(followers[first]), pa.array(np.diff(first, append=len(order)))],
-                                      ["context", "follower", "times"])
+    return contexts[first], followers[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
-def learn_followers(texts: DataFrame, text: str, most_held: int = 1 << 20) -> DataFrame:
+#: How the columns of counted followers are kept as bytes.
+COUNTED = {"contexts": np.int64, "followers": np.uint32, "times": np.int64}
+
+
+def learn_followers(texts: DataFrame, text: str, most_held: int = 1 << 20, groups: int = 64) -> DataFrame:
     """(context, times, follower, share): how often a context was met, the word that followed it most often, and the share of the chances it gets.
 
-    Tasks count what they hold before it is dealt out by context, so a passage that many texts share makes few rows.
+    Tasks count what they hold before it is dealt out to `groups` of contexts, so a passage that many texts share adds little to any group.
+    A group is counted at once; there should be one for every million words or so.
     """
+    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        contexts, followers = map(np.concatenate, zip(*held))
+        counted = count_followers(contexts, followers, np.ones(len(contexts), np.int64))
+        mixed = counted[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        group = ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(groups + 1))
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), *(packed(values[order].astype(kind), bounds) for values, kind in zip(counted, COUNTED.values()))],
+                                          ["group", *COUNTED])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes = Numbering(), np.zeros(0, np.uint64)
-        held: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
+        held: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for part in (p for b in batches for p in parts(b, text, 1 << 20)):
             ids, bounds, fresh, anew = words.look_up([[*t.translate(LOWER).split(), END] for t in as_bytes(part.column(text))])
             codes = np.concatenate((codes[:0] if anew else codes, word_codes(fresh)))
             met, context = contexts_met(codes[ids], bounds)
-            held.append((context[met], codes[ids[met]].view(np.int64)))
+            held.append((context[met], codes[ids[met]].astype(np.uint32)))
             if sum(len(c) for c, _ in held) > most_held:
-                yield count_followers(*map(np.concatenate, zip(*held)))
+                yield deal(held)
                 del held[1:]
-        yield count_followers(*map(np.concatenate, zip(*held)))
+        yield deal(held)
+
+    def choose(group: pa.Table) -> pa.Table:
+        contexts, followers, times = count_followers(*(np.frombuffer(b"".join(group.column(name).to_pylist()), kind) for name, kind in COUNTED.items()))
+        first = np.flatnonzero(np.concatenate(([True], np.diff(contexts) != 0))[:len(contexts)])
+        if not len(first):
+            return pa.table({"context": contexts, "times": times, "follower": times, "share": times.astype(np.float64)})
+        most, total = np.maximum.reduceat(times << 32 | followers, first), np.add.reduceat(times, first)
+        return pa.table({"context": contexts[first], "times": total, "follower": most & 0xFFFFFFFF, "share": (most >> 32) / (total + DOUBT)})
 
-    pairs = (texts.select(column(text)).mapInArrow(run, "context long, follower long, times long").repartition("context")
-             .groupBy("context", "follower").agg(F.sum("times").alias("times")))
-    most = F.max(F.shiftleft("times", 32) + F.col("follower"))  # words are numbered below 2^32
-    return (pairs.groupBy("context").agg(most.alias("most"), F.sum("times").alias("times"))
-            .select("context", "times", F.col("most").bitwiseAND(F.lit((1 << 32) - 1)).alias("follower"), (F.shiftright("most", 32) / (F.col("times") + DOUBT)).alias("share")))
+    return (texts.select(column(text)).mapInArrow(run, "group long, contexts binary, followers binary, times binary")
+            .groupBy("group").applyInArrow(choose, "context long, times long, follower long, share double"))
 
 
-def join_followers(met: DataFrame, followers: DataFrame, most_common: int = 1_000_000) -> DataFrame:
+def join_followers(met: DataFrame, followers: DataFrame, most_common: int = 10_000) -> DataFrame:
     """The contexts that texts meet with what followed them in training.
 
     Contexts with more than one in `most_common` of all training places, of which there are fewer than that, are broadcast, so that a
-    passage which many texts share does not end up in one task.
+    passage which many texts share does not end up in one task. Without any, the texts' contexts are worked out only once.
     """
-    places = followers.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    places, most = followers.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.max("times"), F.lit(0))).first()
+    if most * most_common <= places:
+        return met.join(followers, "context")
     is_common = F.col("times") * most_common > places
     common = F.broadcast(followers.where(is_common))
     return met.join(common, "context").unionByName(met.join(common, "context", "left_anti").join(followers.where(~is_common), "context"))
@@ -305,23 +327,44 @@ class Mixer:
         return chances, counted
 
 
-def common_words(counts: DataFrame, most: int) -> dict[bytes, int]:
-    """The words counted most often with their counts: as many whole size classes as `most` has room for."""
+def commonest(counted: DataFrame, most: int) -> pa.Table | None:
+    """The rows with the highest `times`: as many whole size classes as `most` has room for."""
     size_class = F.floor(F.log2("times") * 16)
     held, least = 0, None
-    for name, kinds in sorted(counts.groupBy(size_class).count().collect(), reverse=True):
+    for name, kinds in sorted(counted.groupBy(size_class).count().collect(), reverse=True):
         held += kinds
         if held > most:
             break
         least = name
-    if least is None:
-        return {}
-    table = counts.where(size_class >= least).toArrow()
-    return dict(zip(table.column("word").to_pylist(), table.column("times").to_pylist()))
+    return None if least is None else counted.where(size_class >= least).toArrow()
+
+
+def common_words(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """The words counted most often with their counts."""
+    table = commonest(counts, most)
+    return {} if table is None else dict(zip(table.column("word").to_pylist(), table.column("times").to_pylist()))
+
+
+class CommonContexts:
+    """The contexts met most often in training with what followed them, for use in every task."""
+
+    def __init__(self, followers: DataFrame, most: int):
+        table = commonest(followers, most)
+        if table is None:
+            table = pa.table({"context": [0], "times": [1 << 62], "follower": [0], "share": [0.0]})  # leaves every chance as it is
+        table = table.sort_by("context")
+        self.least_times = pc.min(table.column("times")).as_py()  # every context met as often is here
+        self.contexts = table.column("context").to_numpy()
+        self.followers, self.shares = table.column("follower").to_numpy().astype(np.uint32), table.column("share").to_numpy()
+
+    def look_up(self, contexts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every place whether its context is known here, whether its word is the one foretold, and that word's share."""
+        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
+        return self.contexts[at] == contexts, self.followers[at] == codes, self.shares[at]
 
 
 #: Contexts are looked up in so many parts, a power of two. More parts take less disk, but read the scored words more often.
-LOOKUPS = 4
+LOOKUPS = 8
 
 
 def lookup_of(context: Column) -> Column:
@@ -363,9 +406,10 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 MET = [StructField("context", LongType()), StructField("code", LongType()), StructField("chance", FloatType())]
 SCORES = [StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("known_log", DoubleType()),
           StructField("score", DoubleType()),
-          StructField("codes", BinaryType()), StructField("chances", BinaryType()),  # of all words, 4 bytes each; rare words' chances are NaN here
+          StructField("codes", BinaryType()), StructField("chances", BinaryType()),  # of all words, 4 bytes each; NaN, and 0 for codes, where nothing is left to look up
           StructField("rare", ArrayType(StructType([StructField("word", BinaryType()), StructField("gain", FloatType()),
-                                                    StructField("context", LongType()), StructField("chance", FloatType())])))]
+                                                    StructField("context", LongType()), StructField("chance", FloatType()),
+                                                    StructField("share", DoubleType())])))]  # if the word is the one foretold by a common context
 
 
 def listed(at: np.ndarray, bounds: np.ndarray, fields: dict[str, pa.Array]) -> pa.Array:
@@ -374,22 +418,28 @@ def listed(at: np.ndarray, bounds: np.ndarray, fields: dict[str, pa.Array]) -> p
 
 
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of 4-byte values that belong to places in texts, as one string of bytes for each text."""
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(values)])
+    """The bytes of values that belong to places in texts, as one string of bytes for each text."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def followed_log(is_foretold: Column) -> Column:
+    """What a context adds to the logarithm of a word's `chance`, when the word that it foretells gets a `share` of the chances."""
+    return F.log(1 - F.col("share") + F.when(is_foretold, F.col("share")).otherwise(0.0) * F.exp(F.least(-F.col("chance"), F.lit(700.0))))
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep: list[str], *, text: str = "text",
-                frequent_words: int = 1 << 17) -> DataFrame:
+                frequent_words: int = 1 << 17, frequent_contexts: int = 1 << 20) -> DataFrame:
     """The `keep` columns of every document with n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are a text's words and its end. base_score is the log10 probability by smoothed word counts
-    of the training texts, score that of the mixed predictors. The commonest words are looked up in every task; all
-    others, and the contexts that a text meets, are joined with what was learned. Null texts are empty and consist of their end.
+    of the training texts, score that of the mixed predictors. The commonest words and contexts are looked up in
+    every task; all others that a text meets are joined with what was learned. Null texts are empty and consist of their end.
     """
     row = "row of the whole table"
     counts = stored(spark, count_words(training, text), "words")
-    followers = stored(spark, learn_followers(training, text), "followers")
     tokens, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    followers = stored(spark, learn_followers(training, text, groups=16 + tokens // 1_000_000), "followers")
+    common_contexts = CommonContexts(followers, frequent_contexts)
     common = common_words(counts, frequent_words)
     octets = np.ones(256, np.int64)
     np.add.at(octets, np.frombuffer(b"".join(w + b" " for w in common), np.uint8), np.repeat(list(common.values()), [len(w) + 1 for w in common]))
@@ -419,34 +469,45 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
                 codes = np.concatenate((codes, word_codes(fresh)))
             known = times[ids]
             chances, counted = mixer.score(np.column_stack((logs[ids], log(repeated_so_far(ids, bounds)))), bounds)
+            code, chance = codes[ids].astype(np.uint32), chances.astype(np.float32)  # as precise as where they are joined
             has_context, context = contexts_met(codes[ids], bounds)
+            found, foretold, share = common_contexts.look_up(context, code)
+            found &= has_context
+            # A rare word's chance is not known yet, but matters only where the word is the one foretold.
+            settled, later = found & ((known > 0) | ~foretold), found & (known == 0) & foretold
+            context_logs = np.where(settled, np.log(1 - share + np.where(settled & foretold, share * np.exp(np.minimum(-chance.astype(np.float64), 700)), 0)), 0)
+            has_context &= ~found
             # By how much (as a logarithm) one count of a rare word would raise its chance.
             gain = log(counted / (tokens + kinds + 1)) - chances
             rare, flat = np.flatnonzero(known == 0), list(chain.from_iterable(lists))
-            chance = chances.astype(np.float32)
+            open_ = (known > 0) & has_context
+            needed = open_.copy()
+            for ahead in (1, 2):
+                needed[:-ahead] |= open_[ahead:]
 
-            return [np.diff(bounds), sums_between(known > 0, bounds), sums_between(np.log10(known + 1), bounds), sums_between(chances, bounds) / np.log(10),
-                    packed(codes[ids].astype(np.uint32), bounds), packed(np.where(known > 0, chance, np.float32(np.nan)), bounds),
+            return [np.diff(bounds), sums_between(known > 0, bounds), sums_between(np.log10(known + 1), bounds), sums_between(chances + context_logs, bounds) / np.log(10),
+                    packed(np.where(needed, code, np.uint32(0)), bounds), packed(np.where(open_, chance, np.float32(np.nan)), bounds),
                     listed(rare, bounds, {"word": pa.array([flat[i] for i in rare], pa.binary()), "gain": pa.array(gain[rare].astype(np.float32)),
-                                          "context": pa.array(context[rare], mask=~has_context[rare]), "chance": pa.array(chance[rare])})]
+                                          "context": pa.array(context[rare], mask=~has_context[rare]), "chance": pa.array(chance[rare]),
+                                          "share": pa.array(share[rare], mask=~later[rare])})]
         return work
 
     scored = stored(spark, compute_columns(docs, [text], keep, SCORES, start, 1 << 20).withColumn(row, F.monotonically_increasing_id()), "scored")
     gain = F.col("gain") + F.log("times")
     rise = F.coalesce(F.greatest(gain, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gain))), F.lit(0.0))
-    rare = stored(spark, scored.select(row, F.inline("rare")).join(counts, "word", "left")
-                   .select(row, "context", F.crc32("word").alias("code"), "chance", "times", rise.alias("rise")), "rare")
-    known = rare.where("times is not null").groupBy(row).agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("times") + 1)).alias("more_log"), F.sum("rise").alias("more_score"))
     # The count of a rare word raises its chance before the context has its say, so that the chances of all words stay below 1.
-    raised = rare.where("context is not null").select(row, "context", "code", (F.col("chance") + F.col("rise")).cast("float").alias("chance"))
-    foretold = F.when(F.col("code") == F.col("follower"), F.col("share")).otherwise(0.0) * F.exp(F.least(-F.col("chance"), F.lit(700.0)))
+    raised = (scored.select(row, F.inline("rare")).join(counts, "word", "left")
+              .select(row, "context", F.crc32("word").alias("code"), "times", "share", rise.alias("rise"), (F.col("chance") + rise).alias("chance")))
+    rare = stored(spark, raised.select(row, "context", "code", "times", F.col("chance").cast("float").alias("chance"),
+                                       (F.col("rise") + F.coalesce(followed_log(F.lit(True)), F.lit(0.0))).cast("float").alias("gained")), "rare")
+    known = rare.groupBy(row).agg(F.count("times").alias("more_known"), F.sum(F.log10(F.col("times") + 1)).alias("more_log"), F.sum("gained").alias("more_score"))
+    uncommon = followers.where(F.col("times") < common_contexts.least_times)
     looked_up = []
     for number in range(LOOKUPS):
         own = lookup_of(F.col("context")) == number
-        met = places_met(scored, row, number).unionByName(raised.where(own))
-        looked_up.append(stored(spark, join_followers(met, followers.where(own)).groupBy(row)
-                                .agg(F.sum(F.log(1 - F.col("share") + foretold)).alias("context_score")), "followed"))
+        met = places_met(scored, row, number).unionByName(rare.where(own).select(row, "context", "code", "chance"))
+        looked_up.append(stored(spark, join_followers(met, uncommon.where(own)).groupBy(row)
+                                .agg(F.sum(followed_log(F.col("code") == F.col("follower"))).alias("context_score")), "followed"))
     followed = reduce(DataFrame.unionByName, looked_up).groupBy(row).agg(F.sum("context_score").alias("context_score"))
 
     def more(name: str) -> Column:

@@ -464,6 +464,23 @@ def test_followers_match_a_plain_count(spark, docs):
         assert Counter((r.place, r.context, r.follower) for r in joined) == Counter((i, r.context, r.follower) for r in found.values() for i in range(2))
 
 
+def test_common_contexts_leave_nothing_to_join(spark, docs, monkeypatch):
+    """Scores are the same whether contexts are looked up in the tasks or joined, but only joins need the chances of single words on disk."""
+    store, chances = mixing.stored, []
+
+    def stored(spark, df, name):
+        table = store(spark, df, name)
+        if name == "scored":
+            chances.append(np.frombuffer(b"".join(r.chances for r in table.select("chances").collect()), np.float32))
+        return table
+
+    monkeypatch.setattr(mixing, "stored", stored)
+    joined, at_hand = ({r.doc_id: r.score for r in mixing.score_texts(spark, docs, docs, ["doc_id"], frequent_words=20, frequent_contexts=n).collect()}
+                       for n in (0, 1 << 20))
+    assert joined.keys() == at_hand.keys() and all(np.isclose(joined[i], at_hand[i], rtol=1e-5) for i in joined)
+    assert not np.isnan(chances[0]).all() and np.isnan(chances[1]).all()
+
+
 def test_every_place_is_looked_up_in_one_part(spark):
     """Places after two words of their own text come once over all parts, unless their chance is not known yet."""
     sizes, rng = [0, 1, 2, 3, 500], np.random.default_rng(1)
