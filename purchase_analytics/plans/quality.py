compare_tables_self: compare both ways in one join

Symptom: Comparing a purchase table with itself moved over ten times the table's stored size between tasks.
Evidence: The set rule and multiset equality each grouped the table and joined it on their own; on 2.65 million purchases (0.07 GB) five exchanges wrote 929 MB and 1120 MB were read.
Fix: compare_tables can give a row for each mode from one join of the grouped rows: the set rule counts the matched pairs without a null, multiset equality adds up the smaller count of each pair.
Effect: at 1 GB of input CPU 1734 -> 600 s, shuffle 9.47 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 0.73 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7349 -> 3430 s, shuffle 56.94 -> 23.51 GB, spill 0.00 -> 0.00 GB, read 13.13 -> 4.38 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1121 -> 872 s, shuffle 9.16 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 0.67 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -109,10 +109,7 @@ def purchase_row_quality(purchases: DataFrame) -> DataFrame:
 
 def compare_table_with_itself(df: DataFrame, columns: list[str]) -> DataFrame:
     """The set rule and multiset equality of a table against itself, one row per mode."""
-    set_mode = compare_tables(df, columns, df, columns, multiset=False)
-    bag_mode = compare_tables(df, columns, df, columns, multiset=True)
-    return (set_mode.select(F.lit("set").alias("mode"), "*")
-            .unionByName(bag_mode.select(F.lit("multiset").alias("mode"), "*")))
+    return compare_tables(df, columns, df, columns, multiset=None)
 
 
 def run_match_unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:

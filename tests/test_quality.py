@@ -45,6 +45,21 @@ def test_compare_tables_reasons(spark):
     assert _row(compare_tables(empty, ["k", "v"], empty, ["k", "v"])) == (True, None, 0, 0, 0)
 
 
+def test_both_modes_come_from_one_join(spark):
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (None, None), (3, "y"), (3, "Y")], "k int, v string")
+    other = spark.createDataFrame([(1, "x"), (2, None), (2, None), (None, None), (3, "y"), (4, "y")], "k int, v string")
+
+    def both(a, b, b_cols=("k", "v")):
+        found = compare_tables(a, ["k", "v"], b, b_cols, multiset=None)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 1
+        return {r.mode: tuple(r)[1:] for r in found.collect()}
+
+    assert both(rows, rows) == {"set": (False, "content", 6, 6, 3), "multiset": (True, None, 6, 6, 6)}
+    assert both(rows, other) == {"set": (False, "content", 6, 6, 2), "multiset": (False, "content", 6, 6, 4)}
+    assert both(rows.limit(0), rows.limit(0)) == {"set": (True, None, 0, 0, 0), "multiset": (True, None, 0, 0, 0)}
+    assert both(rows, rows, ["k"]) == {"set": (False, "column_count", 6, 6, None), "multiset": (False, "column_count", 6, 6, None)}
+
+
 def test_projection_count_and_distinct(spark):
     from purchase_analytics.operators.compare import distinct_rows, project_columns, row_count
     df = spark.createDataFrame([(1, ("x", 2)), (1, ("x", 2)), (2, (None, 3))], "k int, s struct<a:string,b:int>")
