spend_cube: mark each buyer once per subtotal instead of repeating their rows

Symptom: Tasks of the spending cube filled their memory and spilled to disk.
Evidence: Every summed row of a buyer was repeated for each of the eight subsets, and tasks held them all to count buyers. 2.65 million purchases became 16.6 million rows; a 1 GB session with a fifth of the purchases from one address spilled 485 MB.
Fix: A buyer's rows are brought together once, sorted, and one of them is marked for every subtotal it belongs to. Sums over month, country and category then give all subtotals.
Effect: at 1 GB of input CPU 1825 -> 561 s, shuffle 4.77 -> 1.83 GB, spill 2.51 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 104 -> 15 s, peak JVM execution memory of a task 1143 -> 814 MB; at 6 GB of input CPU 9935 -> 2033 s, shuffle 27.75 -> 10.64 GB, spill 14.63 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 99 -> 18 s, peak JVM execution memory of a task 1812 -> 612 MB; with hot keys, at 1 GB of input CPU 1658 -> 537 s, shuffle 4.70 -> 1.81 GB, spill 2.45 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 95 -> 17 s, peak JVM execution memory of a task 1143 -> 814 MB.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.ipv4 import address_number, duckdb_address_number, duckdb_network_prefix, network_prefix
@@ -17,23 +20,47 @@ from purchase_analytics.sources import tables
 CUBE_COLUMNS = ["month", "country", "product_category"]
 
 
+def buyers_by(chosen: Sequence[str]) -> str:
+    """The name of the column that counts buyers once for each combination of the chosen columns."""
+    return " ".join(["buyers by", *(c for c in CUBE_COLUMNS if c in chosen)])
+
+
+def mark_buyers(per_buyer: DataFrame) -> DataFrame:
+    """Adds a ``buyers_by`` column for every subset but the whole: 1 in the first of a buyer's rows with the same values there, else 0.
+
+    A buyer's rows are sorted in three orders, each of which brings together the rows of its leading columns.
+    """
+    for start in range(len(CUBE_COLUMNS)):
+        order = CUBE_COLUMNS[start:] + CUBE_COLUMNS[:start]
+        rows = Window.partitionBy(ADDRESS_NUMBER).orderBy(*order)
+        is_first, marks = F.row_number().over(rows) == 1, {}
+        for k, column in enumerate(order):
+            marks[buyers_by(order[:k])] = is_first.cast("bigint")
+            is_first = is_first | ~F.lag(column).over(rows).eqNullSafe(F.col(column))
+        per_buyer = per_buyer.withColumns(marks)
+    return per_buyer
+
+
 def spend_cube(located: DataFrame) -> DataFrame:
     """Purchases, spending and distinct buyers for every subset of month, country and category.
 
-    Pairs are summed per buyer first and for each subset again, so that buyers are counted as rows
-    and no task holds the set of all buyers.
+    Pairs are summed per buyer first. Then one row of each buyer is marked for every total that they belong to, so that
+    sums over the finest groups are enough for all subtotals, and no task holds the buyers of every subset.
     """
     price = F.sum(F.col("product_price").cast("bigint"))
     per_buyer = located.groupBy(F.substring("purchase_date", 1, 7).alias("month"), F.col("country_name").alias("country"),
                                 "product_category", ADDRESS_NUMBER) \
-        .agg(F.count(F.lit(1)).alias("n"), price.alias("price"))
-    subsets = [[F.col(c) for c in (*chosen, ADDRESS_NUMBER)] for n in range(4) for chosen in combinations(CUBE_COLUMNS, n)]
-    flags = ["by_month", "by_country", "by_category"]
-    buyers = per_buyer.groupingSets(subsets, *CUBE_COLUMNS, ADDRESS_NUMBER).agg(
-        *((F.grouping(c) == 0).alias(flag) for c, flag in zip(CUBE_COLUMNS, flags)),
-        F.sum("n").alias("n"), F.sum("price").alias("price"))
-    return buyers.groupBy(*flags, *CUBE_COLUMNS).agg(
-        F.sum("n").alias("purchases"), F.sum("price").alias("sum_price"), F.count(F.lit(1)).alias("buyers"))
+        .agg(F.count(F.lit(1)).alias("purchases"), price.alias("sum_price"))
+    subsets = [chosen for n in range(4) for chosen in combinations(CUBE_COLUMNS, n)]
+    totals = ["purchases", "sum_price", *map(buyers_by, subsets)]
+    finest = mark_buyers(per_buyer).withColumn(buyers_by(CUBE_COLUMNS), F.lit(1)) \
+        .groupBy(*CUBE_COLUMNS).agg(*[F.sum(t).alias(t) for t in totals])
+    flags = {c: flag for c, flag in zip(CUBE_COLUMNS, ["by_month", "by_country", "by_category"])}
+    cube = finest.cube(*CUBE_COLUMNS).agg(*[(F.grouping(c) == 0).alias(flag) for c, flag in flags.items()],
+                                          *[F.sum(t).alias(t) for t in totals])
+    buyers = F.coalesce(*[F.when(reduce(and_, [F.col(flag) == (c in chosen) for c, flag in flags.items()]), F.col(buyers_by(chosen)))
+                          for chosen in subsets])
+    return cube.select(*flags.values(), *CUBE_COLUMNS, "purchases", "sum_price", buyers.alias("buyers"))
 
 
 def strict_spend_per_country(purchases: DataFrame, blocks: DataFrame, countries: DataFrame) -> DataFrame:

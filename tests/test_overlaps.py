@@ -1,5 +1,7 @@
 """Overlaps, list screening, the spending cube and strict mode against SQL and small made-up tables."""
 
+from itertools import product
+
 import pytest
 
 from purchase_analytics.functions.sql import register_sql_functions
@@ -22,6 +24,24 @@ def test_jobs_match_sql(spark, small_dir, odd_dir, name):
         assert_same_rows(run(spark, folder), folder, sql)
 
 
+def test_cube_counts_buyers_without_repeating_their_rows(spark):
+    rows = [(f"2020-0{1 + i % 2}-05" if i % 7 else None, [None, "", "Peru", "Chile"][i % 4], ["toys", None, "food"][i % 3], i if i % 5 else None, i % 11)
+            for i in range(60)] * 2
+    located = spark.createDataFrame(rows, "purchase_date string, country_name string, product_category string, product_price int, _ip_number long")
+    groups = {}
+    for date, country, category, price, buyer in rows:
+        for by in product((False, True), repeat=3):
+            key = tuple(v if own else None for own, v in zip(by, (date and date[:7], country, category)))
+            groups.setdefault((*by, *key), []).append((price, buyer))
+    cube = breakdowns.spend_cube(located)
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()} == {
+        key: (len(own), sum(p for p, _ in own if p is not None) if any(p is not None for p, _ in own) else None, len({b for _, b in own}))
+        for key, own in groups.items()}
+    assert cube.count() == len(groups) and breakdowns.spend_cube(located.limit(0)).count() == 0
+    repeated = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert repeated and not any("_ip_number" in line for line in repeated)
+
+
 def test_longest_prefix_decides(spark):
     blocks = spark.createDataFrame([("10.0.0.0/8", 1), ("10.1.0.0/16", None), ("10.1.0.0/24", 1), ("10.1.0.0/24", 2),
                                     ("255.255.255.255/32", 3), ("11.0.0.0/8", 1), ("bad", 9)], "network string, geoname_id long")
