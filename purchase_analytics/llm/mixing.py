@@ -94,16 +94,19 @@ def learn_followers(texts: DataFrame, text: str, most_held: int = 1 << 20, group
     """(context, times, follower, share): how often a context was met, the word that followed it most often, and the share of the chances it gets.
 
     Tasks count what they hold before it is dealt out to `groups` of contexts, so a passage that many texts share adds little to any group.
-    A group is counted at once; there should be one for every million words or so.
+    A group is counted at once; there should be one for every million words or so. Every group belongs to one lookup, and each task
+    gives its groups in that order, so that a lookup can skip most of what is stored.
     """
+    per_lookup = -(-groups // LOOKUPS)
+
     def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, followers = map(np.concatenate, zip(*held))
         counted = count_followers(contexts, followers, np.ones(len(contexts), np.int64))
         mixed = counted[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        group = ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
+        group = lookup_numbers(counted[0]) * per_lookup + ((mixed >> np.uint64(32)) % np.uint64(per_lookup)).astype(np.int64)
         order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(groups + 1))
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), *(packed(values[order].astype(kind), bounds) for values, kind in zip(counted, COUNTED.values()))],
+        bounds = np.searchsorted(group[order], np.arange(per_lookup * LOOKUPS + 1))
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(per_lookup * LOOKUPS)), *(packed(values[order].astype(kind), bounds) for values, kind in zip(counted, COUNTED.values()))],
                                           ["group", *COUNTED])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -371,6 +374,11 @@ def lookup_of(context: Column) -> Column:
     return context.bitwiseXOR(F.shiftright(context, 32)).bitwiseAND(F.lit(LOOKUPS - 1))
 
 
+def lookup_numbers(contexts: np.ndarray) -> np.ndarray:
+    """The same as `lookup_of`."""
+    return (contexts ^ contexts >> 32) & (LOOKUPS - 1)
+
+
 def places_met(scored: DataFrame, row: str, number: int) -> DataFrame:
     """(row, context, code, chance) for the places of scored texts whose chance is known and whose context is in this part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -378,7 +386,7 @@ def places_met(scored: DataFrame, row: str, number: int) -> DataFrame:
             codes, chances = (np.frombuffer(b"".join(part.column(name).to_pylist()), kind) for name, kind in (("codes", np.uint32), ("chances", np.float32)))
             sizes = pc.binary_length(part.column("codes")).to_numpy() // 4
             met, context = contexts_met(codes.astype(np.uint64), np.concatenate(([0], np.cumsum(sizes))))
-            at = np.flatnonzero(met & ~np.isnan(chances) & ((context ^ context >> 32) & (LOOKUPS - 1) == number))
+            at = np.flatnonzero(met & ~np.isnan(chances) & (lookup_numbers(context) == number))
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(row).to_numpy(), sizes)[at]), pa.array(context[at]),
                                               pa.array(codes[at].astype(np.int64)), pa.array(chances[at])], [row, "context", "code", "chance"])
 
@@ -438,8 +446,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
     row = "row of the whole table"
     counts = stored(spark, count_words(training, text), "words")
     tokens, kinds = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    followers = stored(spark, learn_followers(training, text, groups=16 + tokens // 1_000_000), "followers")
-    common_contexts = CommonContexts(followers, frequent_contexts)
+    followers = stored(spark, learn_followers(training, text, groups=16 + tokens // 1_000_000).withColumn("lookup", lookup_of(F.col("context"))), "followers")
+    common_contexts = CommonContexts(followers.drop("lookup"), frequent_contexts)
     common = common_words(counts, frequent_words)
     octets = np.ones(256, np.int64)
     np.add.at(octets, np.frombuffer(b"".join(w + b" " for w in common), np.uint8), np.repeat(list(common.values()), [len(w) + 1 for w in common]))
@@ -504,9 +512,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, keep:
     uncommon = followers.where(F.col("times") < common_contexts.least_times)
     looked_up = []
     for number in range(LOOKUPS):
-        own = lookup_of(F.col("context")) == number
-        met = places_met(scored, row, number).unionByName(rare.where(own).select(row, "context", "code", "chance"))
-        looked_up.append(stored(spark, join_followers(met, uncommon.where(own)).groupBy(row)
+        met = places_met(scored, row, number).unionByName(rare.where(lookup_of(F.col("context")) == number).select(row, "context", "code", "chance"))
+        looked_up.append(stored(spark, join_followers(met, uncommon.where(F.col("lookup") == number)).groupBy(row)
                                 .agg(F.sum(followed_log(F.col("code") == F.col("follower"))).alias("context_score")), "followed"))
     followed = reduce(DataFrame.unionByName, looked_up).groupBy(row).agg(F.sum("context_score").alias("context_score"))
 

@@ -464,6 +464,16 @@ def test_followers_match_a_plain_count(spark, docs):
         assert Counter((r.place, r.context, r.follower) for r in joined) == Counter((i, r.context, r.follower) for r in found.values() for i in range(2))
 
 
+def test_what_was_learned_comes_in_the_order_of_lookups(spark, docs):
+    """A lookup reads few of the stored contexts only if each task gives those of one lookup after the other."""
+    learned = mixing.learn_followers(docs, "text", groups=20)
+    tasks = {}
+    for r in learned.select(F.spark_partition_id().alias("task"), mixing.lookup_of(F.col("context")).alias("lookup")).collect():
+        tasks.setdefault(r.task, []).append(r.lookup)
+    assert {k for own in tasks.values() for k in own} == set(range(mixing.LOOKUPS))
+    assert all(own == sorted(own) for own in tasks.values())
+
+
 def test_common_contexts_leave_nothing_to_join(spark, docs, monkeypatch):
     """Scores are the same whether contexts are looked up in the tasks or joined, but only joins need the chances of single words on disk."""
     store, chances = mixing.stored, []
