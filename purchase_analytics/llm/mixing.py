@@ -227,14 +227,19 @@ GATES = (len(LEVELS) + 1) ** 2
 SETS = 2  # of weights: for words that were seen, and for new ones
 
 
-def odds_and_levels(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds of a 1, and how well they are known."""
-    total = zeros + ones
-    return np.log((ones + PRIOR) / (zeros + PRIOR)), sum((total > level).astype(np.uint8) for level in LEVELS)
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The log odds of a 1."""
+    return np.log((ones + PRIOR) / (zeros + PRIOR))
 
 
-def gates(levels: np.ndarray) -> np.ndarray:
-    return levels[:, 0] * np.uint8(len(LEVELS) + 1) + levels[:, 3]
+def levels(total: np.ndarray) -> np.ndarray:
+    """How well odds are known."""
+    return sum((total > level).astype(np.uint8) for level in LEVELS)
+
+
+def gates(word_levels: np.ndarray, end_levels: np.ndarray) -> np.ndarray:
+    """The gate of each bit, from the levels of the whole word so far and of its last three bytes: its first and its last context."""
+    return word_levels * np.uint8(len(LEVELS) + 1) + end_levels
 
 
 def learn_weights(counts: DataFrame, code: BitCode, seen: np.ndarray, block: int = 16384, rate: float = 0.1) -> np.ndarray:
@@ -249,13 +254,13 @@ def learn_weights(counts: DataFrame, code: BitCode, seen: np.ndarray, block: int
         for part in (p for b in batches for p in parts(b, "word", 1 << 17)):
             slots, bits, per_word = decisions(part.column("word").to_pylist(), code)
             times = np.repeat(part.column("times").to_numpy(), per_word).astype(np.float32)
+            counted = [seen[bit].take(slots) for bit in (0, 1)]
             for number, left_out in enumerate((np.float32(1), times)):
-                own = [np.maximum(seen[bit][slots] - (left_out * (bits == bit))[:, None], 0) for bit in (0, 1)]
-                inputs, levels = odds_and_levels(*own)
-                gate = gates(levels)
+                zeros, ones = (np.maximum(counted[bit] - (left_out * (bits == bit))[:, None], 0) for bit in (0, 1))
+                inputs, gate = log_odds(zeros, ones), gates(*(levels(zeros[:, k] + ones[:, k]) for k in (0, -1)))
                 for at in range(0, len(bits), block):
                     x, g = inputs[at:at + block], gate[at:at + block]
-                    error = bits[at:at + block] - 1 / (1 + np.exp(-(x * weights[number][g]).sum(axis=1).clip(-30, 30)))
+                    error = bits[at:at + block] - 1 / (1 + np.exp(-np.einsum("ij,ij->i", x, weights[number].take(g, axis=0)).clip(-30, 30)))
                     rows = np.bincount(g, minlength=GATES)
                     slope = np.stack([np.bincount(g, error * x[:, k], GATES) for k in range(CONTEXTS)], axis=1) / np.maximum(rows, 1)[:, None]
                     squares[number] += slope ** 2
@@ -293,18 +298,18 @@ class Mixer:
     """Log probabilities of words under every set of mixing weights, and of texts under their adaptive mix."""
 
     def __init__(self, seen: np.ndarray, weights: np.ndarray, code: BitCode, block_words: int = 32, inertia: float = 24.0):
-        self.odds, self.levels = odds_and_levels(*seen)
+        self.odds, self.levels = log_odds(*seen), levels(seen[0] + seen[1])
         self.weights, self.code, self.block_words, self.inertia = weights, code, block_words, inertia
 
     def spell(self, words: list[bytes]) -> np.ndarray:
         """Natural log probability of each word by each set of weights, as the sum over its bits."""
         slots, bits, per_word = decisions(words, self.code)
-        inputs, gate = self.odds[slots], gates(self.levels[slots])
+        inputs, gate = self.odds.take(slots), gates(*(self.levels.take(slots[:, k]) for k in (0, -1)))
         sign = np.where(bits == 1, np.float32(-1), np.float32(1))
         begins = np.cumsum(per_word) - per_word
         out = np.empty((len(words), SETS))
         for number, weights in enumerate(self.weights):
-            logits = np.einsum("ij,ij->i", inputs, weights[gate])
+            logits = np.einsum("ij,ij->i", inputs, weights.take(gate, axis=0))
             out[:, number] = -np.add.reduceat(np.log1p(np.exp(np.clip(logits * sign, -30, 30))), begins, dtype=np.float64)
         return out
 
@@ -362,7 +367,9 @@ class CommonContexts:
 
     def look_up(self, contexts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every place whether its context is known here, whether its word is the one foretold, and that word's share."""
-        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
+        order = np.argsort(contexts)  # a search in ascending order finds its next place close by
+        at = np.empty(len(contexts), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.contexts, contexts[order]), len(self.contexts) - 1)
         return self.contexts[at] == contexts, self.followers[at] == codes, self.shares[at]
 
 

@@ -464,6 +464,15 @@ def test_followers_match_a_plain_count(spark, docs):
         assert Counter((r.place, r.context, r.follower) for r in joined) == Counter((i, r.context, r.follower) for r in found.values() for i in range(2))
 
 
+def test_common_contexts_are_found_in_any_order(spark):
+    known = range(-50, 50, 3)
+    common = mixing.CommonContexts(spark.createDataFrame([(c, 5, c % 7, 0.5) for c in known], "context long, times long, follower long, share double"), 1000)
+    asked = np.array([10, -50, 49, 10, 1000, -51, -47])
+    found, foretold, _ = common.look_up(asked, (asked % 7).astype(np.uint32))
+    assert list(found) == [c in known for c in asked] and foretold[found].all()
+    assert all(len(x) == 0 for x in common.look_up(asked[:0], np.zeros(0, np.uint32)))
+
+
 def test_what_was_learned_comes_in_the_order_of_lookups(spark, docs):
     """A lookup reads few of the stored contexts only if each task gives those of one lookup after the other."""
     learned = mixing.learn_followers(docs, "text", groups=20)
