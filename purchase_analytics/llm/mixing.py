@@ -248,6 +248,11 @@ def learn_weights(counts: DataFrame, code: BitCode, seen: np.ndarray, block: int
     Every task mixes the words it reads and corrects its weights after each block of bits; the tasks' weights are
     averaged. A word is predicted as if it had been seen once less (first set) or never (second set).
     """
+    def without(left_out: np.ndarray, counted: list[np.ndarray], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds and gates of bits that were counted `left_out` times less."""
+        zeros, ones = (np.maximum(counted[bit] - (left_out * (bits == bit))[:, None], 0) for bit in (0, 1))
+        return log_odds(zeros, ones), gates(*(levels(zeros[:, k] + ones[:, k]) for k in (0, -1)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.full((SETS, GATES, CONTEXTS), 1 / CONTEXTS, np.float64)
         squares, steps = np.full(weights.shape, 1e-3), np.zeros((SETS, GATES))
@@ -256,8 +261,7 @@ def learn_weights(counts: DataFrame, code: BitCode, seen: np.ndarray, block: int
             times = np.repeat(part.column("times").to_numpy(), per_word).astype(np.float32)
             counted = [seen[bit].take(slots) for bit in (0, 1)]
             for number, left_out in enumerate((np.float32(1), times)):
-                zeros, ones = (np.maximum(counted[bit] - (left_out * (bits == bit))[:, None], 0) for bit in (0, 1))
-                inputs, gate = log_odds(zeros, ones), gates(*(levels(zeros[:, k] + ones[:, k]) for k in (0, -1)))
+                inputs, gate = without(left_out, counted, bits)
                 for at in range(0, len(bits), block):
                     x, g = inputs[at:at + block], gate[at:at + block]
                     error = bits[at:at + block] - 1 / (1 + np.exp(-np.einsum("ij,ij->i", x, weights[number].take(g, axis=0)).clip(-30, 30)))
